@@ -18,7 +18,8 @@ from pyspark.sql.window import Window
 from ledgerlens.config import KEY
 from ledgerlens.functions import money, month_label, month_name, pct, rnd, strip_ws
 from ledgerlens.functions.joins import broadcast_if_small
-from ledgerlens.operators.cells import account_windows, is_expense
+from ledgerlens.functions.sqltext import pct_sql, rnd_sql, strip_sql
+from ledgerlens.operators.cells import LEDGER_BASE_CTES, account_windows, is_expense
 
 BVA_COLUMNS = [
     KEY,
@@ -181,3 +182,76 @@ def budget_for_month(bva: DataFrame, period: str) -> DataFrame:
     )
 
 
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+_W = f"WITH {LEDGER_BASE_CTES}"
+_CELL = "account_id, period, category, actual, monthly_budget, variance"
+
+BUDGET_VS_ACTUAL_SQL = f"{_W} SELECT * FROM bva"
+
+BUDGET_VS_ACTUAL_PER_ACCOUNT_SQL = f"""{_W},
+ab AS (SELECT account_id, {strip_sql('category')} AS category, monthly_budget FROM account_budgets)
+SELECT s.account_id, s.period, month(s.period)::INTEGER AS month, strftime(s.period, '%B') AS month_name,
+  s.category, s.actual, b.monthly_budget, (s.actual - b.monthly_budget)::DECIMAL(18,2) AS variance,
+  coalesce(s.actual - b.monthly_budget > 0, false) AS over_budget,
+  {rnd_sql(pct_sql('s.actual', 'b.monthly_budget'), 2)} AS pct_of_budget
+FROM spend s LEFT JOIN ab b ON s.account_id = b.account_id AND s.category = b.category"""
+
+OVERSPEND_SUMMARY_SQL = f"""{_W},
+o AS (
+  SELECT account_id, category, count(*) AS months_over, sum(variance) AS total_over
+  FROM bva WHERE over_budget GROUP BY account_id, category
+)
+SELECT account_id, category, months_over::BIGINT AS months_over, total_over::DECIMAL(18,2) AS total_over,
+  {rnd_sql('total_over::DOUBLE / months_over', 2)} AS avg_over,
+  row_number() OVER (PARTITION BY account_id ORDER BY total_over DESC, category)::INTEGER AS rank
+FROM o"""
+
+BUDGET_COMPLIANCE_SQL = f"""{_W}
+SELECT account_id, count(*)::BIGINT AS n_cells, count(*) FILTER (WHERE NOT over_budget)::BIGINT AS n_within,
+  {rnd_sql(pct_sql('count(*) FILTER (WHERE NOT over_budget)', 'count(*)'), 2)} AS compliance_pct
+FROM bva GROUP BY account_id"""
+
+PERIOD_BUDGET_VARIANCE_SQL = f"""{_W},
+b AS (SELECT coalesce(sum(monthly_budget), 0) AS s FROM category_budgets),
+e AS (SELECT account_id, sum(total) AS spent FROM cells WHERE type = 'Expense' GROUP BY account_id)
+SELECT w.account_id, w.n_months, (b.s * w.n_months)::DECIMAL(18,2) AS total_budget,
+  coalesce(e.spent, 0)::DECIMAL(18,2) AS total_actual,
+  (coalesce(e.spent, 0) - b.s * w.n_months)::DECIMAL(18,2) AS total_variance
+FROM windows w CROSS JOIN b LEFT JOIN e ON w.account_id = e.account_id"""
+
+VARIANCE_MATRIX_SQL = f"""{_W}
+SELECT account_id, category,
+  max(variance) FILTER (WHERE period = DATE '2024-10-01') AS m_2024_10,
+  max(variance) FILTER (WHERE period = DATE '2024-11-01') AS m_2024_11,
+  max(variance) FILTER (WHERE period = DATE '2024-12-01') AS m_2024_12
+FROM bva WHERE period IN (DATE '2024-10-01', DATE '2024-11-01', DATE '2024-12-01')
+GROUP BY account_id, category"""
+
+SPEND_MATRIX_SQL = f"""{_W}
+SELECT account_id, category,
+  coalesce(sum(actual) FILTER (WHERE period = DATE '2024-10-01'), 0)::DECIMAL(18,2) AS m_2024_10,
+  coalesce(sum(actual) FILTER (WHERE period = DATE '2024-11-01'), 0)::DECIMAL(18,2) AS m_2024_11,
+  coalesce(sum(actual) FILTER (WHERE period = DATE '2024-12-01'), 0)::DECIMAL(18,2) AS m_2024_12
+FROM spend WHERE period IN (DATE '2024-10-01', DATE '2024-11-01', DATE '2024-12-01')
+GROUP BY account_id, category"""
+
+OVER_BUDGET_ENTRIES_SQL = f"""{_W}
+SELECT {_CELL}, row_number() OVER (PARTITION BY account_id ORDER BY variance DESC, period, category)::INTEGER AS rank
+FROM bva WHERE over_budget"""
+
+TOP_VARIANCES_SQL = f"""{_W}
+SELECT * FROM (
+  SELECT {_CELL},
+    row_number() OVER (PARTITION BY account_id ORDER BY variance DESC NULLS LAST, period, category)::INTEGER AS rank
+  FROM bva) WHERE rank <= 15"""
+
+VARIANCE_BY_MONTH_SQL = f"""{_W}
+SELECT {_CELL},
+  row_number() OVER (PARTITION BY account_id, period ORDER BY variance DESC NULLS LAST, category)::INTEGER AS rank
+FROM bva"""
+
+BUDGET_FOR_MONTH_SQL = f"""{_W}
+SELECT account_id, category, monthly_budget, actual FROM bva WHERE period = DATE '2024-06-01'"""

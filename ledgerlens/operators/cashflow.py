@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY, SALARY, SIDE_INCOME
 from ledgerlens.functions import money, month_name, pct, rnd
-from ledgerlens.operators.cells import account_windows, is_expense, is_income
+from ledgerlens.functions.sqltext import pct_sql, rnd_sql
+from ledgerlens.operators.cells import LEDGER_BASE_CTES, account_windows, is_expense, is_income
 
 ZERO = F.lit(0).cast("decimal(18,2)")
 
@@ -269,3 +270,110 @@ def calendar_order(cells: DataFrame) -> DataFrame:
         month_name(F.col("period")).alias("month_name"),
         F.row_number().over(w).cast("int").alias("month_seq"),
     )
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+_W = f"WITH {LEDGER_BASE_CTES}"
+_NET = "income - expenses"
+
+MONTHLY_SUMMARY_SQL = f"""{_W}
+SELECT account_id, period, month(period)::INTEGER AS month, strftime(period, '%B') AS month_name,
+  income::DECIMAL(18,2) AS total_income, salary::DECIMAL(18,2) AS salary_income,
+  coalesce(side, 0)::DECIMAL(18,2) AS side_income, expenses::DECIMAL(18,2) AS total_expenses,
+  ({_NET})::DECIMAL(18,2) AS net_savings, {rnd_sql(pct_sql(_NET, 'income'), 2)} AS savings_rate
+FROM sides WHERE income IS NOT NULL"""
+
+MONTHLY_CASHFLOW_SQL = f"""{_W}
+SELECT account_id, period, income::DECIMAL(18,2) AS total_income, expenses::DECIMAL(18,2) AS total_expenses,
+  ({_NET})::DECIMAL(18,2) AS net_savings, {rnd_sql(pct_sql(_NET, 'income'), 1)} AS savings_rate
+FROM sides WHERE income IS NOT NULL AND expenses IS NOT NULL"""
+
+SAVINGS_RATE_SERIES_SQL = f"{_W} SELECT account_id, period, savings_rate FROM series"
+
+INCOME_BREAKDOWN_SQL = f"""{_W}
+SELECT account_id, period, salary::DECIMAL(18,2) AS salary, coalesce(side, 0)::DECIMAL(18,2) AS side_income
+FROM sides WHERE salary IS NOT NULL"""
+
+AVERAGE_SAVINGS_RATE_SQL = f"{_W} SELECT account_id, avg(savings_rate) AS avg_savings_rate FROM series GROUP BY account_id"
+
+SIDE_INCOME_SHARE_SQL = f"""{_W}
+SELECT account_id, coalesce(sum(total) FILTER (WHERE category = 'Side Income'), 0)::DECIMAL(18,2) AS total_side,
+  sum(total)::DECIMAL(18,2) AS total_income,
+  {rnd_sql(pct_sql("coalesce(sum(total) FILTER (WHERE category = 'Side Income'), 0)", 'sum(total)'), 2)} AS side_pct
+FROM cells WHERE type = 'Income' GROUP BY account_id"""
+
+MONTHLY_SIDE_SHARE_SQL = f"""{_W},
+spine AS (
+  SELECT account_id, unnest(generate_series(first_period, last_period, INTERVAL 1 MONTH))::DATE AS period FROM windows
+),
+j AS (
+  SELECT p.account_id, p.period, coalesce(s.salary, 0) AS salary, coalesce(s.side, 0) AS side
+  FROM spine p LEFT JOIN sides s ON p.account_id = s.account_id AND p.period = s.period
+)
+SELECT account_id, period, salary::DECIMAL(18,2) AS salary, side::DECIMAL(18,2) AS side_income,
+  CASE WHEN salary + side > 0 THEN {rnd_sql(pct_sql('side', 'salary + side'), 1)} ELSE 0.0 END AS side_pct
+FROM j"""
+
+CATEGORY_MONTHLY_AVERAGE_SQL = f"""{_W},
+named AS (SELECT unnest(['Food', 'Clothing', 'Entertainment', 'Savings', 'Side Income']) AS category),
+t AS (
+  SELECT account_id, category, sum(total) AS total FROM cells
+  WHERE type IN ('Income', 'Expense') GROUP BY account_id, category
+)
+SELECT w.account_id, n.category, coalesce(t.total, 0)::DECIMAL(18,2) AS total,
+  {rnd_sql('coalesce(t.total, 0)::DOUBLE / w.n_months', 2)} AS monthly_avg
+FROM windows w CROSS JOIN named n
+LEFT JOIN t ON t.account_id = w.account_id AND t.category = n.category"""
+
+FINANCIAL_SUMMARY_SQL = f"""{_W},
+a AS (
+  SELECT account_id,
+    coalesce(sum(total) FILTER (WHERE type = 'Income'), 0) AS inc,
+    coalesce(sum(total) FILTER (WHERE type = 'Income' AND category = 'Salary'), 0) AS sal,
+    coalesce(sum(total) FILTER (WHERE type = 'Income' AND category = 'Side Income'), 0) AS side,
+    coalesce(sum(total) FILTER (WHERE type = 'Expense'), 0) AS exp,
+    sum(n_rows) AS n
+  FROM cells GROUP BY account_id
+),
+r AS (SELECT account_id, avg({rnd_sql('savings_rate', 1)}) AS avg_rate FROM series GROUP BY account_id)
+SELECT a.account_id, inc::DECIMAL(18,2) AS total_income, sal::DECIMAL(18,2) AS total_salary,
+  side::DECIMAL(18,2) AS total_side, exp::DECIMAL(18,2) AS total_expenses, (inc - exp)::DECIMAL(18,2) AS net_saved,
+  r.avg_rate AS avg_savings_rate, n::BIGINT AS n_transactions
+FROM a LEFT JOIN r ON a.account_id = r.account_id"""
+
+SIDE_INCOME_TREND_SQL = f"""{_W},
+m AS (SELECT account_id, period, total FROM cells WHERE type = 'Income' AND category = 'Side Income'),
+a AS (
+  SELECT account_id, count(*) AS n, arg_min(total, period) AS first_amount, arg_max(total, period) AS last_amount
+  FROM m GROUP BY account_id
+)
+SELECT account_id, first_amount::DECIMAL(18,2) AS first_amount, last_amount::DECIMAL(18,2) AS last_amount,
+  (last_amount - first_amount)::DECIMAL(18,2) AS change,
+  CASE WHEN last_amount - first_amount > 0 THEN 'grew' ELSE 'dropped' END AS direction
+FROM a WHERE n >= 2"""
+
+MONTHLY_TOTALS_SQL = f"""{_W}
+SELECT account_id, period, sum(total)::DECIMAL(18,2) AS total FROM cells WHERE type = 'Expense' GROUP BY account_id, period"""
+
+MONTHLY_INCOME_SOURCE_SQL = f"""{_W}
+SELECT account_id, period, sum(total)::DECIMAL(18,2) AS total FROM cells
+WHERE type = 'Income' AND category = 'Salary' GROUP BY account_id, period"""
+
+BEST_WORST_MONTH_SQL = f"""{_W},
+r AS (SELECT * FROM series WHERE savings_rate IS NOT NULL),
+best AS (
+  SELECT account_id, period AS best_period, savings_rate AS best_rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY savings_rate DESC, period) AS k FROM r) WHERE k = 1
+),
+worst AS (
+  SELECT account_id, period AS worst_period, savings_rate AS worst_rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY savings_rate ASC, period) AS k FROM r) WHERE k = 1
+)
+SELECT b.account_id, best_period, best_rate, worst_period, worst_rate FROM best b JOIN worst w ON b.account_id = w.account_id"""
+
+CALENDAR_ORDER_SQL = f"""{_W},
+m AS (SELECT DISTINCT account_id, period FROM cells WHERE type IN ('Income', 'Expense'))
+SELECT account_id, period, strftime(period, '%B') AS month_name,
+  row_number() OVER (PARTITION BY account_id ORDER BY period)::INTEGER AS month_seq
+FROM m"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import EXPENSE, INCOME, KEY
 from ledgerlens.functions import months_from
+from ledgerlens.functions.sqltext import cents_to_money_sql, half_even_div_sql, pct_sql, rnd_sql, strip_sql
+from ledgerlens.operators.cleaning import CLEAN_LEDGER_CTES
 
 
 def ledger_cells(tx: DataFrame) -> DataFrame:
@@ -57,3 +59,76 @@ def account_windows(cells: DataFrame) -> DataFrame:
             "target_period": F.add_months(F.col("last_period"), 1),
         }
     )
+
+
+# DuckDB statements of the shared intermediate results, used by the tests ----
+
+LEDGER_BASE_CTES = CLEAN_LEDGER_CTES + f""",
+cells AS (
+  SELECT account_id, period, type, category, sum(coalesce(amount, 0)) AS total, count(*) AS n_rows
+  FROM clean_ledger GROUP BY account_id, period, type, category
+),
+windows AS (
+  SELECT account_id, min(period) AS first_period, max(period) AS last_period,
+    (date_diff('month', min(period), max(period)) + 1)::INTEGER AS n_months,
+    (max(period) + INTERVAL 1 MONTH)::DATE AS target_period
+  FROM cells WHERE type IN ('Income', 'Expense') GROUP BY account_id
+),
+sides AS (
+  SELECT account_id, period,
+    sum(total) FILTER (WHERE type = 'Income') AS income,
+    sum(total) FILTER (WHERE type = 'Income' AND category = 'Salary') AS salary,
+    sum(total) FILTER (WHERE type = 'Income' AND category = 'Side Income') AS side,
+    sum(total) FILTER (WHERE type = 'Expense') AS expenses
+  FROM cells WHERE type IN ('Income', 'Expense') GROUP BY account_id, period
+),
+series AS (
+  SELECT account_id, period, {pct_sql('income - expenses', 'income')} AS savings_rate FROM sides
+),
+spend AS (
+  SELECT account_id, period, category, total::DECIMAL(18,2) AS actual
+  FROM cells WHERE type = 'Expense' AND category IS NOT NULL
+),
+budgets AS (
+  SELECT {strip_sql('category')} AS category, monthly_budget FROM category_budgets
+),
+bva AS (
+  SELECT s.account_id, s.period, month(s.period)::INTEGER AS month, strftime(s.period, '%B') AS month_name,
+    s.category, s.actual, b.monthly_budget, (s.actual - b.monthly_budget)::DECIMAL(18,2) AS variance,
+    coalesce(s.actual - b.monthly_budget > 0, false) AS over_budget,
+    {rnd_sql(pct_sql('s.actual', 'b.monthly_budget'), 2)} AS pct_of_budget
+  FROM spend s LEFT JOIN budgets b ON s.category = b.category
+),
+totals AS (
+  SELECT account_id, category, sum(actual)::DECIMAL(18,2) AS total,
+    row_number() OVER (PARTITION BY account_id ORDER BY sum(actual) DESC, category ASC)::INTEGER AS rank
+  FROM spend GROUP BY account_id, category
+),
+pts AS (
+  SELECT s.account_id, s.category, w.first_period, w.target_period,
+    date_diff('month', w.target_period, s.period)::BIGINT AS x, (s.actual * 100)::BIGINT AS y
+  FROM spend s JOIN windows w ON s.account_id = w.account_id
+),
+sums AS (
+  SELECT account_id, category, first_period, target_period, count(*) AS n,
+    sum(x) AS sx, sum(x * x) AS sxx, sum(y) AS sy, sum(x * y) AS sxy
+  FROM pts GROUP BY account_id, category, first_period, target_period
+),
+trend AS (
+  SELECT account_id, category, first_period, target_period, n AS n_points,
+    CASE WHEN n = 1 THEN 0 ELSE n * sxy - sx * sy END AS snum,
+    CASE WHEN n = 1 THEN sy ELSE sy * sxx - sx * sxy END AS inum,
+    CASE WHEN n = 1 THEN 1 ELSE n * sxx - sx * sx END AS den
+  FROM sums
+),
+fc AS (
+  SELECT account_id, category, target_period,
+    {cents_to_money_sql(f"CASE WHEN inum <= 0 THEN 0 ELSE {half_even_div_sql('inum', 'den')} END")} AS forecast
+  FROM trend
+),
+fvb AS (
+  SELECT f.account_id, f.category, f.target_period, f.forecast, b.monthly_budget,
+    (f.forecast - b.monthly_budget)::DECIMAL(18,2) AS vs_budget,
+    coalesce(f.forecast - b.monthly_budget > 0, false) AS over_budget
+  FROM fc f LEFT JOIN budgets b ON f.category = b.category
+)"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import add_calendar, blank_to_null, iso_date, strip_ws
+from ledgerlens.functions.sqltext import strip_sql as _s
 from ledgerlens.sources.schemas import CLEAN_LEDGER_COLUMNS, QUARANTINE_SCHEMA
 
 RAW_COLUMNS = ["txn_id", "account_id", "txn_date", "type", "description", "category", "amount", "notes", "loaded_at"]
@@ -91,3 +92,39 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
 def ledger_quarantine(raw: DataFrame) -> DataFrame:
     """Transactions left out of the cleaned ledger for a missing or invalid date."""
     return quarantine_winners(winning_deliveries(raw))
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+CLEAN_LEDGER_CTES = f"""
+winners AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY txn_id
+      ORDER BY loaded_at DESC, amount DESC NULLS LAST, txn_date ASC NULLS FIRST, type ASC NULLS FIRST,
+               category ASC NULLS FIRST, description ASC NULLS FIRST, notes ASC NULLS FIRST) AS rn_
+    FROM ledger_txns) WHERE rn_ = 1
+),
+parsed AS (
+  SELECT *, {_s('txn_date')} AS date_text_,
+    CASE WHEN regexp_full_match({_s('txn_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_strptime({_s('txn_date')}, '%Y-%m-%d')::DATE END AS date_
+  FROM winners
+),
+clean_ledger AS (
+  SELECT txn_id, account_id, date_ AS date, {_s('type')} AS type, {_s('description')} AS description,
+    nullif({_s('category')}, '') AS category, amount, coalesce({_s('notes')}, '') AS notes, loaded_at,
+    date_trunc('month', date_)::DATE AS period, month(date_)::INTEGER AS month,
+    strftime(date_, '%B') AS month_name,
+    strftime(date_trunc('week', date_)::DATE, '%Y-%m-%d') || '/'
+      || strftime((date_trunc('week', date_) + INTERVAL 6 DAY)::DATE, '%Y-%m-%d') AS week,
+    strftime(date_, '%A') AS day_name
+  FROM parsed WHERE date_ IS NOT NULL
+)"""
+
+CLEAN_LEDGER_SQL = f"WITH {CLEAN_LEDGER_CTES} SELECT * FROM clean_ledger"
+
+LEDGER_QUARANTINE_SQL = f"""WITH {CLEAN_LEDGER_CTES}
+SELECT txn_id, account_id, txn_date, type, category, amount, loaded_at,
+  CASE WHEN date_text_ IS NULL OR date_text_ = '' THEN 'missing_date' ELSE 'invalid_date' END AS reason
+FROM parsed WHERE date_ IS NULL"""

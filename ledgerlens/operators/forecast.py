@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ledgerlens.config import KEY, TREND_THRESHOLD
 from ledgerlens.functions import div_round_half_even, money, months_from, to_cents
 from ledgerlens.operators.budget import shared_budgets, spend_matrix
-from ledgerlens.operators.cells import account_windows
+from ledgerlens.functions.sqltext import half_even_div_sql
+from ledgerlens.operators.cells import LEDGER_BASE_CTES, account_windows
 
 CENTS = "decimal(38,0)"
 
@@ -204,3 +205,67 @@ def trend_inputs(cells: DataFrame) -> DataFrame:
     from ledgerlens.operators.spending import category_monthly_spend
 
     return trend_sums(category_monthly_spend(cells), account_windows(cells))
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+_W = f"WITH {LEDGER_BASE_CTES}"
+_TREND = "CASE WHEN snum > 5000 * den THEN 'Increasing' WHEN snum < -5000 * den THEN 'Decreasing' ELSE 'Stable' END"
+
+FIT_CATEGORY_TREND_SQL = f"""{_W}
+SELECT account_id, category, target_period, n_points::BIGINT AS n_points,
+  snum::DOUBLE / den::DOUBLE / 100.0 AS slope, inum::DOUBLE / den::DOUBLE / 100.0 AS intercept
+FROM trend"""
+
+FORECAST_NEXT_MONTH_SQL = f"{_W} SELECT account_id, category, target_period, forecast FROM fc"
+
+CLASSIFY_TREND_SQL = f"""{_W}
+SELECT account_id, category, snum::DOUBLE / den::DOUBLE / 100.0 AS slope, {_TREND} AS trend FROM trend"""
+
+FORECAST_TABLE_SQL = f"""{_W},
+m AS (
+  SELECT account_id, category,
+    sum(actual) FILTER (WHERE period = DATE '2024-10-01') AS a10,
+    sum(actual) FILTER (WHERE period = DATE '2024-11-01') AS a11,
+    sum(actual) FILTER (WHERE period = DATE '2024-12-01') AS a12
+  FROM spend GROUP BY account_id, category
+)
+SELECT t.account_id, t.category,
+  coalesce(m.a10, 0)::DECIMAL(18,2) AS m_2024_10, coalesce(m.a11, 0)::DECIMAL(18,2) AS m_2024_11,
+  coalesce(m.a12, 0)::DECIMAL(18,2) AS m_2024_12, f.forecast, {_TREND} AS trend,
+  {half_even_div_sql('snum', 'den')}::DOUBLE / 100.0 AS slope
+FROM trend t JOIN fc f ON t.account_id = f.account_id AND t.category = f.category
+LEFT JOIN m ON t.account_id = m.account_id AND t.category = m.category"""
+
+TREND_LINE_SQL = f"""{_W},
+g AS (
+  SELECT account_id, category, target_period, snum::DOUBLE / den::DOUBLE / 100.0 AS slope,
+    inum::DOUBLE / den::DOUBLE / 100.0 AS intercept,
+    unnest(generate_series(first_period, target_period, INTERVAL 1 MONTH))::DATE AS period
+  FROM trend
+)
+SELECT g.account_id, g.category, g.period, s.actual,
+  greatest(0.0, g.intercept + g.slope * date_diff('month', g.target_period, g.period)) AS fitted,
+  g.period = g.target_period AS is_forecast
+FROM g LEFT JOIN spend s ON g.account_id = s.account_id AND g.category = s.category AND g.period = s.period"""
+
+FORECAST_VS_BUDGET_SQL = f"""{_W}
+SELECT account_id, category, forecast, monthly_budget, vs_budget, over_budget,
+  CASE WHEN over_budget THEN 'Over Budget' ELSE 'Within Budget' END AS flag
+FROM fvb"""
+
+FORECAST_SUMMARY_SQL = f"""{_W}
+SELECT account_id, sum(forecast)::DECIMAL(18,2) AS total_forecast,
+  coalesce(sum(monthly_budget), 0)::DECIMAL(18,2) AS total_budget,
+  (sum(forecast) - coalesce(sum(monthly_budget), 0))::DECIMAL(18,2) AS variance,
+  count(*) FILTER (WHERE over_budget)::BIGINT AS n_over
+FROM fvb GROUP BY account_id"""
+
+FORECAST_OVER_BUDGET_SQL = f"""{_W}
+SELECT account_id, category, forecast, monthly_budget, vs_budget FROM fvb WHERE vs_budget > 0"""
+
+FORECAST_WITH_TREND_SQL = f"""{_W}
+SELECT f.account_id, f.category, f.target_period, f.forecast, {_TREND} AS trend,
+  t.snum::DOUBLE / t.den::DOUBLE / 100.0 AS slope, f.monthly_budget, f.vs_budget, f.over_budget,
+  CASE WHEN f.over_budget THEN 'Over Budget' ELSE 'Within Budget' END AS flag
+FROM fvb f JOIN trend t ON f.account_id = t.account_id AND f.category = t.category"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.config import EXPENSE, INCOME, KEY
+from ledgerlens.operators.cells import LEDGER_BASE_CTES
 
 # Quartiles reported by the summary statistics.
 QUANTILES = (0.25, 0.5, 0.75)
@@ -137,3 +138,49 @@ def preview(tx: DataFrame, n: int = 10) -> DataFrame:
     top = tx.select(*cols).orderBy("date", "txn_id").limit(n)
     w = Window.orderBy("date", "txn_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *cols)
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+_W = f"WITH {LEDGER_BASE_CTES}"
+
+TABLE_PROFILE_SQL = """
+SELECT c.column_name, c.position, c.data_type, (SELECT count(*) FROM ledger_txns)::BIGINT AS row_count
+FROM (VALUES ('txn_id', 1, 'bigint'), ('account_id', 2, 'bigint'), ('txn_date', 3, 'string'), ('type', 4, 'string'),
+             ('description', 5, 'string'), ('category', 6, 'string'), ('amount', 7, 'decimal(18,2)'),
+             ('notes', 8, 'string'), ('loaded_at', 9, 'timestamp')) AS c(column_name, position, data_type)"""
+
+NULL_COUNTS_SQL = """
+UNPIVOT (
+  SELECT count(*) - count(txn_id) AS txn_id, count(*) - count(account_id) AS account_id,
+    count(*) - count(txn_date) AS txn_date, count(*) - count(type) AS type,
+    count(*) - count(description) AS description, count(*) - count(category) AS category,
+    count(*) - count(amount) AS amount, count(*) - count(notes) AS notes, count(*) - count(loaded_at) AS loaded_at
+  FROM ledger_txns
+) ON COLUMNS(*) INTO NAME column_name VALUE null_count"""
+
+DISTINCT_VALUES_SQL = f"""{_W}
+SELECT DISTINCT 'type' AS column_name, type AS value FROM clean_ledger
+UNION ALL SELECT DISTINCT 'category', category FROM clean_ledger"""
+
+LEDGER_OVERVIEW_SQL = f"""{_W}
+SELECT account_id, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE type = 'Income')::BIGINT AS n_income,
+  count(*) FILTER (WHERE type = 'Expense')::BIGINT AS n_expense, min(date) AS first_date, max(date) AS last_date,
+  coalesce(list_sort(list_distinct(list(category) FILTER (WHERE type = 'Expense' AND category IS NOT NULL))), []::VARCHAR[])
+    AS expense_categories
+FROM clean_ledger GROUP BY account_id"""
+
+DESCRIBE_LEDGER_SQL = f"""{_W},
+v AS (SELECT amount::DOUBLE AS amount, month::DOUBLE AS month FROM clean_ledger)
+SELECT 'amount' AS column_name, count(amount)::BIGINT AS count, avg(amount) AS mean, stddev_samp(amount) AS std,
+  min(amount) AS min, quantile_cont(amount, 0.25) AS p25, quantile_cont(amount, 0.5) AS p50,
+  quantile_cont(amount, 0.75) AS p75, max(amount) AS max FROM v
+UNION ALL
+SELECT 'month', count(month)::BIGINT, avg(month), stddev_samp(month), min(month), quantile_cont(month, 0.25),
+  quantile_cont(month, 0.5), quantile_cont(month, 0.75), max(month) FROM v"""
+
+PREVIEW_SQL = f"""{_W}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY date, txn_id)::INTEGER AS rank, txn_id, account_id, date, type, description,
+    category, amount
+  FROM clean_ledger) WHERE rank <= 10"""

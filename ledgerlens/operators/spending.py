@@ -8,7 +8,8 @@ from pyspark.sql.window import Window
 
 from ledgerlens.config import EXPENSE, INCOME, KEY
 from ledgerlens.functions import money, pct, rnd
-from ledgerlens.operators.cells import is_expense
+from ledgerlens.functions.sqltext import pct_sql, rnd_sql
+from ledgerlens.operators.cells import LEDGER_BASE_CTES, is_expense
 
 ENTRY_COLUMNS = ["txn_id", KEY, "date", "period", "category", "description", "amount", "notes"]
 
@@ -69,3 +70,34 @@ def category_transactions(tx: DataFrame, type_label: str = EXPENSE, category: st
 def expense_timeline(tx: DataFrame) -> DataFrame:
     """One point per expense transaction, not summed by day."""
     return tx.filter(F.col("type") == EXPENSE).select("txn_id", KEY, "date", "category", "amount")
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+_W = f"WITH {LEDGER_BASE_CTES}"
+
+CATEGORY_MONTHLY_SPEND_SQL = f"{_W} SELECT account_id, period, category, actual FROM spend"
+
+CATEGORY_TOTALS_SQL = f"{_W} SELECT account_id, category, total, rank FROM totals"
+
+CATEGORY_SHARE_SQL = f"""{_W}
+SELECT account_id, category, total,
+  {rnd_sql(pct_sql('total', 'sum(total) OVER (PARTITION BY account_id)'), 2)} AS share_pct
+FROM totals"""
+
+LARGEST_EXPENSE_CATEGORY_SQL = f"""{_W},
+allspend AS (SELECT account_id, sum(total) AS s FROM cells WHERE type = 'Expense' GROUP BY account_id)
+SELECT t.account_id, t.category, t.total, {rnd_sql(pct_sql('t.total', 'a.s'), 2)} AS share_pct
+FROM totals t JOIN allspend a ON t.account_id = a.account_id WHERE t.rank = 1"""
+
+INCOME_ENTRIES_SQL = f"""{_W}
+SELECT txn_id, account_id, date, period, category, description, amount, notes FROM clean_ledger WHERE type = 'Income'"""
+
+EXPENSE_ENTRIES_SQL = f"""{_W}
+SELECT txn_id, account_id, date, period, category, description, amount, notes FROM clean_ledger WHERE type = 'Expense'"""
+
+CATEGORY_TRANSACTIONS_SQL = f"""{_W}
+SELECT txn_id, account_id, date, description, amount FROM clean_ledger WHERE type = 'Expense' AND category = 'Food'"""
+
+EXPENSE_TIMELINE_SQL = f"""{_W}
+SELECT txn_id, account_id, date, category, amount FROM clean_ledger WHERE type = 'Expense'"""

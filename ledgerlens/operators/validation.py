@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY
 from ledgerlens.functions import blank_to_null
+from ledgerlens.functions.sqltext import strip_sql
+from ledgerlens.operators.cells import LEDGER_BASE_CTES
 
 ISSUE_COLUMNS = ["source", KEY, "category", "issue", "n_rows"]
 
@@ -73,3 +75,40 @@ def unknown_account_entries(tx: DataFrame, accounts: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
     )
     return tx.select("txn_id", KEY, "date").join(flagged, [KEY, "date"]).select("txn_id", KEY, "date", "reason")
+
+
+# DuckDB statements of the same results, used by the tests ------------------
+
+
+def _issues_sql(table: str, account: str) -> str:
+    return f"""
+SELECT source, account_id, category, issue, n_rows FROM (
+  SELECT '{table}' AS source, account_id, category, 'duplicate' AS issue, count(*)::BIGINT AS n_rows
+  FROM b_{table} WHERE category IS NOT NULL GROUP BY account_id, category HAVING count(*) >= 2
+  UNION ALL SELECT '{table}', account_id, NULL, 'blank_category', count(*)::BIGINT
+  FROM b_{table} WHERE category IS NULL GROUP BY account_id
+  UNION ALL SELECT '{table}', account_id, category, 'null_budget', count(*)::BIGINT
+  FROM b_{table} WHERE monthly_budget IS NULL GROUP BY account_id, category
+  UNION ALL SELECT '{table}', account_id, category, 'negative_budget', count(*)::BIGINT
+  FROM b_{table} WHERE monthly_budget < 0 GROUP BY account_id, category
+)"""
+
+
+VALIDATE_BUDGETS_SQL = f"""WITH
+b_category_budgets AS (
+  SELECT NULL::BIGINT AS account_id, nullif({strip_sql('category')}, '') AS category, monthly_budget FROM category_budgets
+),
+b_account_budgets AS (
+  SELECT account_id, nullif({strip_sql('category')}, '') AS category, monthly_budget FROM account_budgets
+)
+{_issues_sql('category_budgets', 'NULL')}
+UNION ALL
+{_issues_sql('account_budgets', 'account_id')}"""
+
+UNKNOWN_ACCOUNT_ENTRIES_SQL = f"""WITH {LEDGER_BASE_CTES}
+SELECT t.txn_id, t.account_id, t.date,
+  CASE WHEN a.account_id IS NULL THEN 'unknown_account'
+       WHEN t.date < a.opened_on THEN 'before_open'
+       WHEN a.closed_on IS NOT NULL AND t.date > a.closed_on THEN 'after_close' END AS reason
+FROM clean_ledger t LEFT JOIN accounts a ON t.account_id = a.account_id
+WHERE a.account_id IS NULL OR t.date < a.opened_on OR (a.closed_on IS NOT NULL AND t.date > a.closed_on)"""
