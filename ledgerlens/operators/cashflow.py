@@ -65,6 +65,23 @@ def monthly_summary(cells: DataFrame, digits: int = 2) -> DataFrame:
     )
 
 
+def monthly_net_savings(cells: DataFrame, digits: int = 2) -> DataFrame:
+    """Every month with income or expenses: both sums, net savings and rate.
+
+    A side without rows stays null, and so do the net and the rate.
+    """
+    s = monthly_sides(cells)
+    net = F.col("income") - F.col("expenses")
+    return s.select(
+        KEY,
+        "period",
+        money(F.col("income")).alias("total_income"),
+        money(F.col("expenses")).alias("total_expenses"),
+        money(net).alias("net_savings"),
+        _rate(net, F.col("income"), digits).alias("savings_rate"),
+    )
+
+
 def monthly_cashflow(cells: DataFrame, digits: int = 1) -> DataFrame:
     """Months with both income and expenses, with net savings and rate."""
     s = monthly_sides(cells).filter(F.col("income").isNotNull() & F.col("expenses").isNotNull())
@@ -289,6 +306,11 @@ SELECT account_id, period, income::DECIMAL(18,2) AS total_income, expenses::DECI
   ({_NET})::DECIMAL(18,2) AS net_savings, {rnd_sql(pct_sql(_NET, 'income'), 1)} AS savings_rate
 FROM sides WHERE income IS NOT NULL AND expenses IS NOT NULL"""
 
+MONTHLY_NET_SAVINGS_SQL = f"""{_W}
+SELECT account_id, period, income::DECIMAL(18,2) AS total_income, expenses::DECIMAL(18,2) AS total_expenses,
+  ({_NET})::DECIMAL(18,2) AS net_savings, {rnd_sql(pct_sql(_NET, 'income'), 2)} AS savings_rate
+FROM sides"""
+
 SAVINGS_RATE_SERIES_SQL = f"{_W} SELECT account_id, period, savings_rate FROM series"
 
 INCOME_BREAKDOWN_SQL = f"""{_W}
