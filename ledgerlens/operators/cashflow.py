@@ -19,7 +19,11 @@ from ledgerlens.functions import money, month_name, pct, rnd
 from ledgerlens.functions.sqltext import pct_sql, rnd_sql
 from ledgerlens.operators.cells import LEDGER_BASE_CTES, account_windows, is_expense, is_income
 
-ZERO = F.lit(0).cast("decimal(18,2)")
+
+
+def zero() -> F.Column:
+    """A money zero, for sums that are 0 rather than null without rows."""
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def monthly_sides(cells: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def monthly_summary(cells: DataFrame, digits: int = 2) -> DataFrame:
         month_name(F.col("period")).alias("month_name"),
         money(F.col("income")).alias("total_income"),
         money(F.col("salary")).alias("salary_income"),
-        money(F.coalesce(F.col("side"), ZERO)).alias("side_income"),
+        money(F.coalesce(F.col("side"), zero())).alias("side_income"),
         money(F.col("expenses")).alias("total_expenses"),
         money(net).alias("net_savings"),
         _rate(net, F.col("income"), digits).alias("savings_rate"),
@@ -111,7 +115,7 @@ def income_breakdown(cells: DataFrame) -> DataFrame:
             KEY,
             "period",
             money(F.col("salary")).alias("salary"),
-            money(F.coalesce(F.col("side"), ZERO)).alias("side_income"),
+            money(F.coalesce(F.col("side"), zero())).alias("side_income"),
         )
     )
 
@@ -143,7 +147,7 @@ def average_savings_rate(series: DataFrame, digits: int | None = None) -> DataFr
 def side_income_share(cells: DataFrame) -> DataFrame:
     """Side income as a share of all of an account's income."""
     inc = cells.filter(is_income())
-    side = F.coalesce(F.sum(F.when(F.col("category") == SIDE_INCOME, F.col("total"))), ZERO)
+    side = F.coalesce(F.sum(F.when(F.col("category") == SIDE_INCOME, F.col("total"))), zero())
     agg = inc.groupBy(KEY).agg(side.alias("side"), F.sum("total").alias("income"))
     return agg.select(
         KEY,
@@ -164,8 +168,8 @@ def monthly_side_share(cells: DataFrame) -> DataFrame:
     spine = month_spine(account_windows(cells))
     sides = monthly_sides(cells).select(KEY, "period", "salary", "side")
     j = spine.join(sides, [KEY, "period"], "left")
-    salary = F.coalesce(F.col("salary"), ZERO)
-    side = F.coalesce(F.col("side"), ZERO)
+    salary = F.coalesce(F.col("salary"), zero())
+    side = F.coalesce(F.col("side"), zero())
     denom = salary + side
     return j.select(
         KEY,
@@ -191,7 +195,7 @@ def category_monthly_average(cells: DataFrame, categories: Sequence[str]) -> Dat
         .agg(F.sum("total").alias("total"))
     )
     j = windows.join(totals, [KEY, "category"], "left")
-    total = F.coalesce(F.col("total"), ZERO)
+    total = F.coalesce(F.col("total"), zero())
     return j.select(
         KEY,
         "category",
@@ -210,7 +214,7 @@ def financial_summary(cells: DataFrame) -> DataFrame:
     cat = F.col("category")
 
     def total_of(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("total"))), ZERO)
+        return F.coalesce(F.sum(F.when(cond, F.col("total"))), zero())
 
     totals = cells.groupBy(KEY).agg(
         total_of(inc).alias("income"),
