@@ -6,6 +6,7 @@ exact result within the stated tolerance.
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -83,4 +84,6 @@ def test_approximate_quartiles_are_within_one_percent(spark, tables_dir):
         for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert ranks, (name, col, row[col])
-            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n
+            # The exact position q * n may fall between two ranks; either is exact.
+            bracket = {math.floor(q * n), math.ceil(q * n)}
+            assert any(abs(r - q * n) <= 0.01 * n or r in bracket for r in ranks)
