@@ -15,17 +15,23 @@ WHITE_SPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
-_EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as one string, for ``btrim``.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode included.
 
     Spark's ``trim`` removes only the space character; ledger exports also
-    pad with tabs, newlines and no-break spaces.
+    pad with tabs, newlines and no-break spaces. ``btrim`` with the set of
+    white-space characters scans only the ends of the string, with no regex.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, _EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -5,8 +5,8 @@ re-delivery that corrects its amount or category. The delivery that counts
 is the one loaded last; ties go to the greater amount (nulls last), then to
 the least ``(txn_date, type, category, description, notes)``, nulls first.
 
-Choosing it is a grouped ``min_by`` rather than a window: Spark combines
-the copies of a transaction map-side before the shuffle, so even a
+Choosing it is a grouped ``min`` of one struct rather than a window: Spark
+combines the copies of a transaction map-side before the shuffle, so even a
 transaction delivered millions of times sends one row per map task.
 """
 
@@ -23,7 +23,12 @@ RAW_COLUMNS = ["txn_id", "account_id", "txn_date", "type", "description", "categ
 
 
 def delivery_order_key() -> Column:
-    """Sort key under which the counting delivery of a transaction is the least."""
+    """One struct per delivery that sorts the counting delivery first.
+
+    The leading fields are the ordering rules; the raw values that are not
+    already among them follow, so the least struct is both the choice and the
+    chosen row, and each text value is carried through the shuffle once.
+    """
     return F.struct(
         (-F.unix_micros("loaded_at")).alias("newest_first"),
         F.col("amount").isNull().alias("amount_missing"),
@@ -33,16 +38,23 @@ def delivery_order_key() -> Column:
         F.col("category"),
         F.col("description"),
         F.col("notes"),
+        F.col("account_id"),
+        F.col("amount"),
+        F.col("loaded_at"),
     )
 
 
 def winning_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per ``txn_id``: the raw values of the delivery that counts."""
-    payload = F.struct(*[F.col(c) for c in RAW_COLUMNS if c != "txn_id"])
+    """One row per ``txn_id``: the raw values of the delivery that counts.
+
+    Deliveries equal in every ordering field are copies except perhaps for
+    ``account_id``; the least account then counts, so the choice never
+    depends on arrival order.
+    """
     return (
         raw.groupBy("txn_id")
-        .agg(F.min_by(payload, delivery_order_key()).alias("winner"))
-        .select("txn_id", "winner.*")
+        .agg(F.min(delivery_order_key()).alias("winner"))
+        .select("txn_id", *[F.col(f"winner.{c}").alias(c) for c in RAW_COLUMNS if c != "txn_id"])
     )
 
 

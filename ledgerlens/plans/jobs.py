@@ -53,7 +53,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     Returns the per-account overview of the written ledger.
     """
     tx = build_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", f"{out_dir}/quarantine")
-    data = LedgerData(spark, data_dir, tx=tx)
+    data = LedgerData(spark, data_dir, tx=tx, share_cells=True)
     store.write_table(cashflow.monthly_summary(data.cells), f"{out_dir}/monthly_summary")
     store.write_table(data.bva, f"{out_dir}/budget_cells")
     return profile.ledger_overview(tx)
@@ -66,7 +66,7 @@ def run_forecast(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool
     returns the forecast table read back.
     """
     tx = cached_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", refresh)
-    data = LedgerData(spark, data_dir, tx=tx)
+    data = LedgerData(spark, data_dir, tx=tx, share_cells=True)
     trend = forecast.classify_trend(data.trend)
     fvb = data.forecast_vs_budget.join(trend, [KEY, "category"])
     table = fvb.select(
@@ -90,6 +90,6 @@ def run_forecast(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool
 def run_insights(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool = False) -> DataFrame:
     """Produce each account's ordered insight feed, write it and return it read back."""
     tx = cached_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", refresh)
-    data = LedgerData(spark, data_dir, tx=tx)
+    data = LedgerData(spark, data_dir, tx=tx, share_cells=True)
     store.write_table(insight_plans.insight_feed(data), f"{out_dir}/insights")
     return spark.read.parquet(f"{out_dir}/insights")

@@ -16,12 +16,18 @@ class LedgerData:
     Nothing is computed until a report runs an action; the properties only
     build plans, once each. ``tx`` may be given to run the reports over a
     stored cleaned ledger instead of cleaning the raw deliveries.
+
+    With ``share_cells`` the monthly cells are computed once, eagerly, and
+    checkpointed to the session's checkpoint folder. Reports that combine
+    several aggregations of the cells use it, so the ledger is de-duplicated
+    and aggregated once rather than once per branch of the plan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, tx: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, tx: DataFrame | None = None, share_cells: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self._tx = tx
+        self.share_cells = share_cells
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -45,7 +51,8 @@ class LedgerData:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return cells.ledger_cells(self.tx)
+        c = cells.ledger_cells(self.tx)
+        return c.checkpoint(eager=True) if self.share_cells else c
 
     @cached_property
     def spend(self) -> DataFrame:

@@ -83,15 +83,15 @@ def side_income_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_side_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cashflow.monthly_side_share(LedgerData(spark, data_dir).cells)
+    return cashflow.monthly_side_share(LedgerData(spark, data_dir, share_cells=True).cells)
 
 
 def category_monthly_average(spark: SparkSession, data_dir: str, categories: Sequence[str] = DEFAULT_AVERAGE_CATEGORIES) -> DataFrame:
-    return cashflow.category_monthly_average(LedgerData(spark, data_dir).cells, categories)
+    return cashflow.category_monthly_average(LedgerData(spark, data_dir, share_cells=True).cells, categories)
 
 
 def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cashflow.financial_summary(LedgerData(spark, data_dir).cells)
+    return cashflow.financial_summary(LedgerData(spark, data_dir, share_cells=True).cells)
 
 
 def side_income_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_expense_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = LedgerData(spark, data_dir)
+    data = LedgerData(spark, data_dir, share_cells=True)
     return spending.largest_expense_category(spending.category_totals(data.cells), data.cells)
 
 
@@ -171,7 +171,7 @@ def budget_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = LedgerData(spark, data_dir)
+    data = LedgerData(spark, data_dir, share_cells=True)
     return budget.period_budget_variance(data.cells, data.category_budgets)
 
 
@@ -203,37 +203,37 @@ def budget_for_month(spark: SparkSession, data_dir: str, period: str = "2024-06-
 
 
 def fit_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.fit_category_trend(LedgerData(spark, data_dir).trend)
+    return forecast.fit_category_trend(LedgerData(spark, data_dir, share_cells=True).trend)
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.forecast_next_month(LedgerData(spark, data_dir).trend)
+    return forecast.forecast_next_month(LedgerData(spark, data_dir, share_cells=True).trend)
 
 
 def classify_trend(spark: SparkSession, data_dir: str, threshold: float = TREND_THRESHOLD) -> DataFrame:
-    return forecast.classify_trend(LedgerData(spark, data_dir).trend, threshold)
+    return forecast.classify_trend(LedgerData(spark, data_dir, share_cells=True).trend, threshold)
 
 
 def forecast_table(spark: SparkSession, data_dir: str, periods: Sequence[str] = DEFAULT_PERIODS) -> DataFrame:
-    data = LedgerData(spark, data_dir)
+    data = LedgerData(spark, data_dir, share_cells=True)
     return forecast.forecast_table(data.trend, data.spend, periods)
 
 
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = LedgerData(spark, data_dir)
+    data = LedgerData(spark, data_dir, share_cells=True)
     return forecast.trend_line(data.trend, data.spend)
 
 
 def forecast_vs_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LedgerData(spark, data_dir).forecast_vs_budget.drop("target_period")
+    return LedgerData(spark, data_dir, share_cells=True).forecast_vs_budget.drop("target_period")
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.forecast_summary(LedgerData(spark, data_dir).forecast_vs_budget)
+    return forecast.forecast_summary(LedgerData(spark, data_dir, share_cells=True).forecast_vs_budget)
 
 
 def forecast_over_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.forecast_over_budget(LedgerData(spark, data_dir).forecast_vs_budget)
+    return forecast.forecast_over_budget(LedgerData(spark, data_dir, share_cells=True).forecast_vs_budget)
 
 
 # Insights ----------------------------------------------------------------
@@ -260,15 +260,15 @@ def overspend_alerts(spark: SparkSession, data_dir: str, min_months: int = 2) ->
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insight_plans.kpi_scorecard(LedgerData(spark, data_dir))
+    return insight_plans.kpi_scorecard(LedgerData(spark, data_dir, share_cells=True))
 
 
 def insight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insight_plans.insight_feed(LedgerData(spark, data_dir))
+    return insight_plans.insight_feed(LedgerData(spark, data_dir, share_cells=True))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insight_plans.recommendations(LedgerData(spark, data_dir))
+    return insight_plans.recommendations(LedgerData(spark, data_dir, share_cells=True))
 
 
 # Profiling and validation ------------------------------------------------
