@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import budget, cells, cleaning, forecast, spending
@@ -52,7 +53,15 @@ class LedgerData:
     @cached_property
     def cells(self) -> DataFrame:
         c = cells.ledger_cells(self.tx)
-        return c.checkpoint(eager=True) if self.share_cells else c
+        if not self.share_cells:
+            return c
+        # Persisted first, the cells are computed once: the checkpoint writes
+        # them from the cached blocks, which are released once it is reliable.
+        c.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return c.checkpoint(eager=True)
+        finally:
+            c.unpersist()
 
     @cached_property
     def spend(self) -> DataFrame:

@@ -40,12 +40,15 @@ def stored(spark: SparkSession, path: str) -> bool:
 
 
 def write_clean_ledger(cleaned: DataFrame, path: str) -> None:
-    """Replace the stored cleaned ledger, partitioned by ``period``.
+    """Replace the stored cleaned ledger.
 
-    Rows arrive hash-partitioned by ``txn_id`` from the de-duplication, so each
-    task writes one file per month it holds and no month lands in one task.
+    Rows arrive hash-partitioned by ``txn_id`` from the de-duplication, so
+    every task holds every month. Partitioning the folder by month would
+    make each task write one file per month; instead each task writes one
+    file sorted by month and account, whose row-group statistics let later
+    month or account filters skip data. No extra shuffle is needed.
     """
-    cleaned.write.mode("overwrite").partitionBy("period").parquet(path)
+    cleaned.sortWithinPartitions("period", "account_id").write.mode("overwrite").parquet(path)
 
 
 def read_clean_ledger(spark: SparkSession, path: str) -> DataFrame:
