@@ -28,6 +28,16 @@ def rnd_sql(x: str, digits: int) -> str:
     return f"(round_even(({x}) * {s}, 0) / {s})"
 
 
+def avg_rounded_sql(x: str, digits: int) -> str:
+    """Mean of ``x`` after rounding each value half to even to ``digits`` places.
+
+    The rounded values are summed as whole units, then divided once, as the
+    reports do, so both sides give the same double.
+    """
+    s = 10**digits
+    return f"(CASE WHEN count({x}) > 0 THEN sum(round_even(({x}) * {float(s)}, 0))::HUGEINT::DOUBLE / (count({x}) * {s})::DOUBLE END)"
+
+
 def money_sql(x: str) -> str:
     return f"({x})::DECIMAL(18,2)"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY, SALARY, SIDE_INCOME
 from ledgerlens.functions import money, month_name, pct, rnd
-from ledgerlens.functions.sqltext import pct_sql, rnd_sql
+from ledgerlens.functions.sqltext import avg_rounded_sql, pct_sql, rnd_sql
 from ledgerlens.operators.cells import LEDGER_BASE_CTES, account_windows, is_expense, is_income
 
 
@@ -139,9 +139,20 @@ def monthly_income_source(cells: DataFrame, category: str = SALARY) -> DataFrame
 
 
 def average_savings_rate(series: DataFrame, digits: int | None = None) -> DataFrame:
-    """Unweighted mean of an account's non-null monthly rates, optionally rounded first."""
-    rate = F.col("savings_rate") if digits is None else rnd(F.col("savings_rate"), digits)
-    return series.groupBy(KEY).agg(F.avg(rate).alias("avg_savings_rate"))
+    """Unweighted mean of an account's non-null monthly rates, optionally rounded first.
+
+    With ``digits``, each rate is rounded to a whole number of units of
+    ``10**-digits``; the units are summed as integers, so the mean does not
+    depend on the order in which partitions add up. ``rate_units`` and
+    ``n_rates`` keep the exact sum and count for rules that must round the
+    mean again without a floating-point tie going the wrong way.
+    """
+    if digits is None:
+        return series.groupBy(KEY).agg(F.avg("savings_rate").alias("avg_savings_rate"))
+    units = F.rint(F.col("savings_rate") * F.lit(float(10**digits))).cast("bigint")
+    sums = series.groupBy(KEY).agg(F.sum(units).alias("rate_units"), F.count(units).alias("n_rates"))
+    mean = F.try_divide(F.col("rate_units").cast("double"), (F.col("n_rates") * F.lit(10**digits)).cast("double"))
+    return sums.select(KEY, mean.alias("avg_savings_rate"), "rate_units", "n_rates")
 
 
 def side_income_share(cells: DataFrame) -> DataFrame:
@@ -362,7 +373,7 @@ a AS (
     sum(n_rows) AS n
   FROM cells GROUP BY account_id
 ),
-r AS (SELECT account_id, avg({rnd_sql('savings_rate', 1)}) AS avg_rate FROM series GROUP BY account_id)
+r AS (SELECT account_id, {avg_rounded_sql('savings_rate', 1)} AS avg_rate FROM series GROUP BY account_id)
 SELECT a.account_id, inc::DECIMAL(18,2) AS total_income, sal::DECIMAL(18,2) AS total_salary,
   side::DECIMAL(18,2) AS total_side, exp::DECIMAL(18,2) AS total_expenses, (inc - exp)::DECIMAL(18,2) AS net_saved,
   r.avg_rate AS avg_savings_rate, n::BIGINT AS n_transactions
