@@ -40,15 +40,25 @@ def stored(spark: SparkSession, path: str) -> bool:
 
 
 def write_clean_ledger(cleaned: DataFrame, path: str) -> None:
-    """Replace the stored cleaned ledger.
+    """Replace the stored cleaned ledger, one folder per ``period``.
 
     Rows arrive hash-partitioned by ``txn_id`` from the de-duplication, so
-    every task holds every month. Partitioning the folder by month would
-    make each task write one file per month; instead each task writes one
-    file sorted by month and account, whose row-group statistics let later
-    month or account filters skip data. No extra shuffle is needed.
+    every task holds every month; written as they are, each task would
+    leave a small file in every month folder. A range shuffle on
+    ``(period, account_id, txn_id)`` first gives each task one contiguous
+    slice of months and accounts instead, so a month folder holds a few
+    files sorted by account. ``txn_id`` in the range key lets the sampler
+    split a month of one very active account over several tasks. The
+    partition count is left to adaptive execution.
     """
-    cleaned.sortWithinPartitions("period", "account_id").write.mode("overwrite").parquet(path)
+    order = ["period", "account_id", "txn_id"]
+    (
+        cleaned.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .partitionBy("period")
+        .parquet(path)
+    )
 
 
 def read_clean_ledger(spark: SparkSession, path: str) -> DataFrame:

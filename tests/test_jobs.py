@@ -68,3 +68,16 @@ def test_jobs_start_from_the_written_ledger(spark, scratch, tables_dir):
     path = os.path.join(scratch, "built", "clean_ledger")
     built = jobs.build_clean_ledger(spark, tables_dir, path)
     assert "FileScan parquet" in built._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_ledger_is_stored_by_month(spark, scratch, tables_dir):
+    out = os.path.join(scratch, "layout")
+    got = reports.clean_ledger(spark, tables_dir, out)
+    folders = sorted(d for d in os.listdir(f"{out}/clean_ledger") if d.startswith("period="))
+    months = sorted(f"period={r['period']}" for r in got.select("period").distinct().collect())
+    assert folders == months
+    # Each task writes one contiguous range of months, so the file count
+    # stays near the number of months rather than tasks times months.
+    files = [f for d in folders for f in os.listdir(f"{out}/clean_ledger/{d}") if f.endswith(".parquet")]
+    assert len(files) <= len(folders) + spark.sparkContext.defaultParallelism * 2
+    assert rows_of(got) == rows_of(reports.clean_ledger(spark, tables_dir, os.path.join(scratch, "again")))
