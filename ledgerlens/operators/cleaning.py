@@ -44,6 +44,11 @@ def delivery_order_key() -> Column:
     )
 
 
+def unpack_delivery(df: DataFrame, key: str) -> DataFrame:
+    """The raw columns of the delivery held in struct column ``key`` of ``df``."""
+    return df.select("txn_id", *[F.col(f"{key}.{c}").alias(c) for c in RAW_COLUMNS if c != "txn_id"])
+
+
 def winning_deliveries(raw: DataFrame) -> DataFrame:
     """One row per ``txn_id``: the raw values of the delivery that counts.
 
@@ -51,11 +56,7 @@ def winning_deliveries(raw: DataFrame) -> DataFrame:
     ``account_id``; the least account then counts, so the choice never
     depends on arrival order.
     """
-    return (
-        raw.groupBy("txn_id")
-        .agg(F.min(delivery_order_key()).alias("winner"))
-        .select("txn_id", *[F.col(f"winner.{c}").alias(c) for c in RAW_COLUMNS if c != "txn_id"])
-    )
+    return unpack_delivery(raw.groupBy("txn_id").agg(F.min(delivery_order_key()).alias("winner")), "winner")
 
 
 def date_problem(txn_date: Column) -> Column:
