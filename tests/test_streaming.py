@@ -97,6 +97,11 @@ def test_replayed_batch_changes_nothing(spark, stream_case):
     stream.run(spark, src, max_files_per_trigger=1)
     before_ledger = rows_of(stream.ledger(spark))
     before_cells = rows_of(stream.cells(spark))
+    # The log is compacted as it goes: a current winner and at most the version it replaced.
+    per_txn = spark.read.parquet(stream.log_path).groupBy("txn_id").count()
+    assert per_txn.agg({"count": "max"}).first()[0] <= 2
+    raw = input_tables.read_ledger_txns(spark, tables)
+    assert spark.read.parquet(stream.log_path).count() < raw.count()
 
     # Merge the last file again under its batch id, as after a crash before the commit.
     last = spark.read.schema(LEDGER_TXNS_SCHEMA).parquet(os.path.join(src, "part-2.parquet"))
