@@ -77,6 +77,29 @@ def budget_vs_actual_per_account(spend: DataFrame, account_budgets: DataFrame) -
     return _cells_with_budget(spend.join(b, [KEY, "category"], "left"))
 
 
+def account_budget_coverage(spend: DataFrame, account_budgets: DataFrame) -> DataFrame:
+    """Per account, the expense categories it spends on without a budget of its own.
+
+    A category counts as budgeted when the account has a row for it, after
+    stripping, with a non-null budget (0 included). The spend at stake is
+    the category's total over all months, beside the months it was spent in
+    and its mean over those months. Spending is summed per account and
+    category before the anti-join, so the join sees one row per pair.
+    """
+    budgeted = account_budgets_by_category(account_budgets).filter(F.col("monthly_budget").isNotNull())
+    totals = spend.groupBy(KEY, "category").agg(
+        F.sum("actual").alias("total"), F.count(F.lit(1)).alias("n_months")
+    )
+    missing = totals.join(budgeted.select(KEY, "category"), [KEY, "category"], "left_anti")
+    return missing.select(
+        KEY,
+        "category",
+        F.col("n_months").cast("bigint").alias("months_spent"),
+        money(F.col("total")).alias("total_spend"),
+        rnd(F.col("total").cast("double") / F.col("n_months").cast("double"), 2).alias("avg_monthly_spend"),
+    )
+
+
 def overspend_summary(bva: DataFrame) -> DataFrame:
     """Per account and category: months over budget and the total and mean overspend."""
     over = bva.filter(F.col("over_budget"))
@@ -255,3 +278,10 @@ FROM bva"""
 
 BUDGET_FOR_MONTH_SQL = f"""{_W}
 SELECT account_id, category, monthly_budget, actual FROM bva WHERE period = DATE '2024-06-01'"""
+
+ACCOUNT_BUDGET_COVERAGE_SQL = f"""{_W},
+ab AS (SELECT DISTINCT account_id, {strip_sql('category')} AS category FROM account_budgets WHERE monthly_budget IS NOT NULL),
+t AS (SELECT account_id, category, sum(actual) AS total, count(*) AS n FROM spend GROUP BY account_id, category)
+SELECT t.account_id, t.category, t.n::BIGINT AS months_spent, t.total::DECIMAL(18,2) AS total_spend,
+  {rnd_sql('t.total::DOUBLE / t.n', 2)} AS avg_monthly_spend
+FROM t WHERE NOT EXISTS (SELECT 1 FROM ab WHERE ab.account_id = t.account_id AND ab.category = t.category)"""

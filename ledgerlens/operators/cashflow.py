@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY, SALARY, SIDE_INCOME
-from ledgerlens.functions import money, month_name, pct, rnd
-from ledgerlens.functions.sqltext import avg_rounded_sql, pct_sql, rnd_sql
+from ledgerlens.functions import money, month_name, pct, rnd, strip_ws
+from ledgerlens.functions.sqltext import avg_rounded_sql, pct_sql, rnd_sql, strip_sql
 from ledgerlens.operators.cells import LEDGER_BASE_CTES, account_windows, is_expense, is_income
 
 
@@ -247,6 +247,36 @@ def financial_summary(cells: DataFrame) -> DataFrame:
     )
 
 
+def account_kind_cashflow(cells: DataFrame, accounts: DataFrame, digits: int = 2) -> DataFrame:
+    """Monthly income, expenses and savings rate rolled up by account kind.
+
+    Kinds are the accounts table's ``account_kind``, stripped and lower-cased
+    (``personal``, ``joint``, ``business``); an account missing from the
+    table rolls up under a null kind. The join is on one row per account and
+    month, so an account with a large share of the transactions adds no more
+    rows to it than any other. ``n_accounts`` counts the accounts with income
+    or expenses that month; a missing side sums to 0, and the rate is null
+    without income.
+    """
+    kinds = accounts.select(KEY, F.lower(strip_ws("account_kind")).alias("account_kind"))
+    per_account = monthly_sides(cells).join(kinds, KEY, "left")
+    agg = per_account.groupBy("account_kind", "period").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.coalesce(F.sum("income"), zero()).alias("income"),
+        F.coalesce(F.sum("expenses"), zero()).alias("expenses"),
+    )
+    net = F.col("income") - F.col("expenses")
+    return agg.select(
+        "account_kind",
+        "period",
+        F.col("n_accounts").cast("bigint").alias("n_accounts"),
+        money(F.col("income")).alias("total_income"),
+        money(F.col("expenses")).alias("total_expenses"),
+        money(net).alias("net_savings"),
+        _rate(net, F.col("income"), digits).alias("savings_rate"),
+    )
+
+
 def side_income_trend(cells: DataFrame) -> DataFrame:
     """Change in side income from the first to the last month that has any.
 
@@ -414,3 +444,13 @@ m AS (SELECT DISTINCT account_id, period FROM cells WHERE type IN ('Income', 'Ex
 SELECT account_id, period, strftime(period, '%B') AS month_name,
   row_number() OVER (PARTITION BY account_id ORDER BY period)::INTEGER AS month_seq
 FROM m"""
+
+ACCOUNT_KIND_CASHFLOW_SQL = f"""{_W},
+kinds AS (SELECT account_id, lower({strip_sql('account_kind')}) AS account_kind FROM accounts),
+g AS (
+  SELECT k.account_kind, s.period, count(*) AS n, coalesce(sum(s.income), 0) AS inc, coalesce(sum(s.expenses), 0) AS exp
+  FROM sides s LEFT JOIN kinds k ON s.account_id = k.account_id GROUP BY k.account_kind, s.period
+)
+SELECT account_kind, period, n::BIGINT AS n_accounts, inc::DECIMAL(18,2) AS total_income, exp::DECIMAL(18,2) AS total_expenses,
+  (inc - exp)::DECIMAL(18,2) AS net_savings, {rnd_sql(pct_sql('inc - exp', 'inc'), 2)} AS savings_rate
+FROM g"""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_AVERAGE_CATEGORIES, DEFAULT_PERIODS, EXPENSE, SALARY, SAVINGS_FLOOR, SAVINGS_TARGET, TREND_THRESHOLD
-from ledgerlens.operators import budget, cashflow, cleaning, forecast, insights, profile, spending, validation
+from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, profile, spending, validation
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.plans import jobs
 from ledgerlens.plans.ledger import LedgerData
@@ -94,6 +94,12 @@ def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashflow.financial_summary(LedgerData(spark, data_dir, share_cells=True).cells)
 
 
+def account_kind_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly income, expenses and savings rate per account kind, households beside businesses."""
+    data = LedgerData(spark, data_dir)
+    return cashflow.account_kind_cashflow(data.cells, data.accounts)
+
+
 def side_income_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashflow.side_income_trend(LedgerData(spark, data_dir).cells)
 
@@ -162,6 +168,12 @@ def budget_vs_actual_per_account(spark: SparkSession, data_dir: str) -> DataFram
     return budget.budget_vs_actual_per_account(data.spend, data.account_budgets)
 
 
+def account_budget_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense categories each account spends on without a budget of its own."""
+    data = LedgerData(spark, data_dir)
+    return budget.account_budget_coverage(data.spend, data.account_budgets)
+
+
 def overspend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.overspend_summary(LedgerData(spark, data_dir).bva)
 
@@ -310,3 +322,16 @@ def validate_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = LedgerData(spark, data_dir)
     return validation.unknown_account_entries(data.tx, data.accounts)
+
+
+# Deliveries --------------------------------------------------------------
+
+
+def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of arrival, how many transactions came late and by how many months."""
+    return deliveries.late_delivery_profile(LedgerData(spark, data_dir).tx)
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered transactions whose amount or category changed, old and new values."""
+    return deliveries.correction_audit(LedgerData(spark, data_dir).raw)
