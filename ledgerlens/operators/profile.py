@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -110,13 +111,148 @@ def _describe(tx: DataFrame, quartiles) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
+DESCRIBED = ("amount", "month")
+
+# Range buckets the distinct values are split into before ranking. Each
+# bucket ranks its values in one task, so more buckets mean smaller tasks;
+# the bucket boundaries come to the driver as one list of this length.
+RANK_BUCKETS = 1024
+
+
+def value_counts(tx: DataFrame, columns: Sequence[str] = DESCRIBED) -> DataFrame:
+    """``(column_name, v, c)``: how often each non-null value of each column occurs, as doubles."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
+    values = tx.select(F.inline(pairs)).filter(F.col("v").isNotNull())
+    return values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def rank_buckets(counts: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """``counts`` with a ``bucket`` number that grows with ``v``.
+
+    Boundaries are approximate quantiles of the distinct values (a sketch
+    with bounded memory), so each bucket holds about the same number of
+    distinct values whatever their spread. Only the boundary list reaches
+    the driver; values are then placed by binary search on the executors.
+    """
+    probs = [(i + 1) / buckets for i in range(buckets - 1)]
+    row = counts.agg(F.percentile_approx("v", probs, 10 * buckets).alias("b")).first()
+    bounds = sorted({float(b) for b in (row["b"] or [])})
+    splits = [float("-inf"), *bounds, float("inf")]
+    if len(splits) < 3:
+        splits.insert(1, 0.0)
+    return Bucketizer(splits=splits, inputCol="v", outputCol="bucket", handleInvalid="keep").transform(counts)
+
+
+def exact_quantiles(counts: DataFrame, quantiles: Sequence[float] = QUANTILES, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """``(column_name, q, value)``: exact quantiles with linear interpolation.
+
+    The quantile ``q`` of ``n`` values lies at position ``q * (n - 1)`` of
+    the ascending order; between two ranks it is interpolated as Spark's
+    ``percentile`` does. Ranks are found without a global sort: rows per
+    bucket give each bucket's first rank (a few hundred rows per column),
+    and only the buckets holding a wanted rank rank their own values.
+    """
+    bucketed = rank_buckets(counts, buckets)
+    per = bucketed.groupBy("column_name", "bucket").agg(F.sum("c").alias("bc"))
+    in_order = Window.partitionBy("column_name").orderBy("bucket")
+    per = per.select(
+        "column_name",
+        "bucket",
+        "bc",
+        (F.sum("bc").over(in_order) - F.col("bc")).alias("start"),
+        F.sum("bc").over(Window.partitionBy("column_name")).alias("n"),
+    )
+    qs = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
+    pos = per.select("column_name", "n").distinct().select("column_name", qs, "n")
+    pos = pos.withColumn("pos", F.col("q") * (F.col("n") - F.lit(1)).cast("double"))
+    ends = pos.select(
+        "column_name",
+        "q",
+        "pos",
+        F.inline(
+            F.array(
+                F.struct(F.lit("lo").alias("side"), F.floor("pos").cast("long").alias("k")),
+                F.struct(F.lit("hi").alias("side"), F.ceil("pos").cast("long").alias("k")),
+            )
+        ),
+    )
+    p = per.alias("p")
+    located = (
+        ends.alias("e")
+        .join(
+            p,
+            (F.col("e.column_name") == F.col("p.column_name"))
+            & (F.col("e.k") >= F.col("p.start"))
+            & (F.col("e.k") < F.col("p.start") + F.col("p.bc")),
+        )
+        .select("e.column_name", "e.q", "e.pos", "e.side", "p.bucket", (F.col("e.k") - F.col("p.start")).alias("r"))
+    )
+    # At most two ranks per quantile and column: a proven bound for broadcasting.
+    wanted = F.broadcast(located)
+    in_bucket = Window.partitionBy("column_name", "bucket").orderBy("v")
+    ranked = bucketed.join(F.broadcast(located.select("column_name", "bucket").distinct()), ["column_name", "bucket"]).select(
+        "column_name", "bucket", "v", "c", (F.sum("c").over(in_bucket) - F.col("c")).alias("before")
+    )
+    picked = ranked.join(wanted, ["column_name", "bucket"]).filter(
+        (F.col("r") >= F.col("before")) & (F.col("r") < F.col("before") + F.col("c"))
+    )
+    sides = picked.groupBy("column_name", "q", "pos").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("v_hi"),
+    )
+    lo, hi = F.floor("pos").cast("double"), F.ceil("pos").cast("double")
+    value = F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(
+        (hi - F.col("pos")) * F.col("v_lo") + (F.col("pos") - lo) * F.col("v_hi")
+    )
+    return sides.select("column_name", "q", value.alias("value"))
+
+
 def describe_ledger(tx: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max.
 
-    Exact quartiles keep a count per distinct value in one aggregation
-    buffer; for very large ledgers use ``describe_ledger_approx``.
+    Everything comes from the count of each distinct value, computed once
+    and checkpointed: the moments in two passes over it (mean, then squared
+    deviations), the quartiles from ``exact_quantiles``. No task holds more
+    than one bucket of distinct values, however large the ledger.
     """
-    return _describe(tx, lambda v: F.percentile(v, F.array(*[F.lit(q) for q in QUANTILES])))
+    counts = value_counts(tx).checkpoint(eager=True)
+    names = tx.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in DESCRIBED])).alias("column_name")
+    )
+    first = counts.groupBy("column_name").agg(
+        F.sum("c").alias("n"),
+        (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    spread = (
+        counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("c") * F.pow(F.col("v") - F.col("mean"), 2)).alias("ss"))
+    )
+    q = exact_quantiles(counts)
+
+    def at(p: float) -> F.Column:
+        return F.max(F.when(F.col("q") == F.lit(p), F.col("value")))
+
+    quartiles = q.groupBy("column_name").agg(*[at(p).alias(f"p{int(p * 100)}") for p in QUANTILES])
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return (
+        names.join(first, "column_name", "left")
+        .join(spread, "column_name", "left")
+        .join(quartiles, "column_name", "left")
+        .select(
+            "column_name",
+            n.alias("count"),
+            F.col("mean"),
+            F.when(n >= 2, F.sqrt(F.col("ss") / (n - F.lit(1)).cast("double"))).alias("std"),
+            "min",
+            "p25",
+            "p50",
+            "p75",
+            "max",
+        )
+    )
 
 
 def describe_ledger_approx(tx: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
