@@ -57,6 +57,7 @@ def assert_same(df, con, sql: str) -> None:
     cols, expected = sql_rows(con, sql)
     assert df.columns == cols
     got = rows_of(df)
-    missing = [r for r in expected if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(expected)][:5]
+    got_set, expected_set = set(got), set(expected)
+    missing = [r for r in expected if r not in got_set][:5]
+    extra = [r for r in got if r not in expected_set][:5]
     assert got == expected, f"missing={missing} extra={extra} n_got={len(got)} n_expected={len(expected)}"
