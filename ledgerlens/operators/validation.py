@@ -77,6 +77,29 @@ def unknown_account_entries(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     return tx.select("txn_id", KEY, "date").join(flagged, [KEY, "date"]).select("txn_id", KEY, "date", "reason")
 
 
+def closed_account_activity(tx: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cleaned transactions dated after their account's closing date, and how many days after.
+
+    As in ``unknown_account_entries``, the distinct ``(account_id, date)``
+    pairs meet the accounts table first, so the join sees one row per
+    account and day however active the account is; only the flagged pairs
+    are joined back to the transactions.
+    """
+    closed = accounts.filter(F.col("closed_on").isNotNull()).select(KEY, "closed_on")
+    pairs = tx.select(KEY, "date").distinct()
+    flagged = pairs.join(closed, KEY).filter(F.col("date") > F.col("closed_on"))
+    return tx.select("txn_id", KEY, "date", "type", "category", "amount").join(flagged, [KEY, "date"]).select(
+        "txn_id",
+        KEY,
+        "date",
+        "closed_on",
+        F.datediff("date", "closed_on").alias("days_after_close"),
+        "type",
+        "category",
+        "amount",
+    )
+
+
 # DuckDB statements of the same results, used by the tests ------------------
 
 
@@ -112,3 +135,9 @@ SELECT t.txn_id, t.account_id, t.date,
        WHEN a.closed_on IS NOT NULL AND t.date > a.closed_on THEN 'after_close' END AS reason
 FROM clean_ledger t LEFT JOIN accounts a ON t.account_id = a.account_id
 WHERE a.account_id IS NULL OR t.date < a.opened_on OR (a.closed_on IS NOT NULL AND t.date > a.closed_on)"""
+
+CLOSED_ACCOUNT_ACTIVITY_SQL = f"""WITH {LEDGER_BASE_CTES}
+SELECT t.txn_id, t.account_id, t.date, a.closed_on, date_diff('day', a.closed_on, t.date)::INTEGER AS days_after_close,
+  t.type, t.category, t.amount
+FROM clean_ledger t JOIN accounts a ON t.account_id = a.account_id
+WHERE a.closed_on IS NOT NULL AND t.date > a.closed_on"""

@@ -324,6 +324,12 @@ def unknown_account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.unknown_account_entries(data.tx, data.accounts)
 
 
+def closed_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions dated after their account closed, with the days since closing."""
+    data = LedgerData(spark, data_dir)
+    return validation.closed_account_activity(data.tx, data.accounts)
+
+
 # Deliveries --------------------------------------------------------------
 
 
