@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,35 @@ def validate_budgets(category_budgets: DataFrame, account_budgets: DataFrame) ->
     )
 
 
+class DuplicateBudgetWarning(UserWarning):
+    """A budget table names a category twice for one account, after stripping."""
+
+
+BUDGET_CHECKS = ("warn", "fail", "ignore")
+
+
+def check_budget_duplicates(budgets: DataFrame, source: str, on_duplicate: str = "warn") -> DataFrame:
+    """Return ``budgets`` after making sure no category appears twice, as a budget join needs.
+
+    Two rows that strip to the same category repeat every budget cell that
+    joins them. The check counts such groups with one distributed
+    aggregation over the budget table (never the ledger); ``on_duplicate``
+    then warns with ``DuplicateBudgetWarning``, raises ``ValueError``, or
+    skips the check.
+    """
+    if on_duplicate not in BUDGET_CHECKS:
+        raise ValueError(f"on_duplicate must be one of {BUDGET_CHECKS}, not {on_duplicate!r}")
+    if on_duplicate == "ignore":
+        return budgets
+    n = _budget_issues(budgets, source).filter(F.col("issue") == "duplicate").count()
+    if n:
+        msg = f"{source}: {n} categories appear more than once after stripping white space; budget cells joined to them repeat"
+        if on_duplicate == "fail":
+            raise ValueError(msg)
+        warnings.warn(msg, DuplicateBudgetWarning, stacklevel=2)
+    return budgets
+
+
 def unknown_account_entries(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Cleaned transactions naming an unknown account or dated outside its open period.
 

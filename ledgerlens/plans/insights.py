@@ -35,7 +35,7 @@ def kpi_scorecard(data: LedgerData) -> DataFrame:
         cashflow.financial_summary(data.cells),
         cashflow.side_income_share(data.cells),
         budget.budget_compliance(data.bva),
-        budget.period_budget_variance(data.cells, data.category_budgets),
+        budget.period_budget_variance(data.cells, data.shared_budgets),
         forecast.forecast_summary(data.forecast_vs_budget),
     )
 

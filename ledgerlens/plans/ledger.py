@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import budget, cells, cleaning, forecast, spending
+from ledgerlens.operators import budget, cells, cleaning, forecast, spending, validation
 from ledgerlens.sources import tables
 
 
@@ -22,13 +22,25 @@ class LedgerData:
     checkpointed to the session's checkpoint folder. Reports that combine
     several aggregations of the cells use it, so the ledger is de-duplicated
     and aggregated once rather than once per branch of the plan.
+
+    Budget joins use ``shared_budgets`` and ``own_budgets``, which check the
+    budget table for duplicate categories first and then warn, fail or
+    carry on as ``on_budget_duplicates`` says.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, tx: DataFrame | None = None, share_cells: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tx: DataFrame | None = None,
+        share_cells: bool = False,
+        on_budget_duplicates: str = "warn",
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._tx = tx
         self.share_cells = share_cells
+        self.on_budget_duplicates = on_budget_duplicates
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -46,6 +58,16 @@ class LedgerData:
     def account_budgets(self) -> DataFrame:
         return tables.read_account_budgets(self.spark, self.data_dir)
 
+    @cached_property
+    def shared_budgets(self) -> DataFrame:
+        """``category_budgets`` once checked for duplicate categories, for joining."""
+        return validation.check_budget_duplicates(self.category_budgets, "category_budgets", self.on_budget_duplicates)
+
+    @cached_property
+    def own_budgets(self) -> DataFrame:
+        """``account_budgets`` once checked for duplicate categories, for joining."""
+        return validation.check_budget_duplicates(self.account_budgets, "account_budgets", self.on_budget_duplicates)
+
     @cached_property
     def accounts(self) -> DataFrame:
         return tables.read_accounts(self.spark, self.data_dir)
@@ -69,7 +91,7 @@ class LedgerData:
 
     @cached_property
     def bva(self) -> DataFrame:
-        return budget.budget_vs_actual(self.spend, self.category_budgets)
+        return budget.budget_vs_actual(self.spend, self.shared_budgets)
 
     @cached_property
     def trend(self) -> DataFrame:
@@ -77,4 +99,4 @@ class LedgerData:
 
     @cached_property
     def forecast_vs_budget(self) -> DataFrame:
-        return forecast.forecast_vs_budget(forecast.forecast_next_month(self.trend), self.category_budgets)
+        return forecast.forecast_vs_budget(forecast.forecast_next_month(self.trend), self.shared_budgets)

@@ -165,7 +165,7 @@ def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_vs_actual_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     data = LedgerData(spark, data_dir)
-    return budget.budget_vs_actual_per_account(data.spend, data.account_budgets)
+    return budget.budget_vs_actual_per_account(data.spend, data.own_budgets)
 
 
 def account_budget_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def budget_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = LedgerData(spark, data_dir, share_cells=True)
-    return budget.period_budget_variance(data.cells, data.category_budgets)
+    return budget.period_budget_variance(data.cells, data.shared_budgets)
 
 
 def variance_matrix(spark: SparkSession, data_dir: str, periods: Sequence[str] = DEFAULT_PERIODS) -> DataFrame:
