@@ -29,10 +29,11 @@ class Words:
 
     ``first`` is the row of the first document; document ``i`` holds the words
     ``doc_at[i]`` to ``doc_at[i + 1]``. ``start`` and ``end`` are byte
-    positions in ``data``.
+    positions in ``data``, where document ``i`` is ``ends[i]`` to ``ends[i + 1]``.
     """
 
     first: int
+    ends: np.ndarray
     doc_at: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -44,6 +45,17 @@ class Words:
     def hashes(self) -> np.ndarray:
         return _mix(_runs(_BYTE_VALUES[self.data], self.start, self.end))
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and document (counted from 0) of every line that holds a word."""
+        size = len(self.data)
+        bounds = np.unique(np.concatenate([[0], self.ends, np.flatnonzero(self.data == 10) + 1]))
+        start, end = bounds[:-1], bounds[1:].copy()
+        end[self.data[end - 1] == 10] -= 1
+        held = np.searchsorted(self.start, end) > np.searchsorted(self.start, start)
+        owner = np.searchsorted(self.ends, start, "right") - 1
+        values = _BYTE_VALUES[self.data] if size else np.zeros(0, np.uint64)
+        return _mix(_runs(values, start[held], end[held])), owner[held]
+
     def text(self, i: int, j: int) -> str:
         """Words ``i`` to ``j - 1`` joined by single spaces."""
         raw = self.data[self.start[i] : self.end[j - 1]].tobytes() if j > i else b""
@@ -98,5 +110,5 @@ def split(column: pa.Array) -> Iterator[Words]:
         last = ~np.concatenate([inside[1:], [False]]) if len(chunk) else inside
         last[ends[1:][ends[1:] > 0] - 1] = True
         end = np.flatnonzero(inside & last) + 1
-        yield Words(i, np.searchsorted(start, ends), start, end, chunk)
+        yield Words(i, ends, np.searchsorted(start, ends), start, end, chunk)
         i = j
