@@ -104,6 +104,15 @@ def mix_documents(docs: DataFrame, seed: int = SEED, whole_documents: bool = Fal
     return take(sized, water_fill(weigh_sources(sized)), seed, whole_documents)
 
 
+def repeat_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
+    """The mix itself: each document as many times as it is taken, zero times included, always whole."""
+    mixed = mix_documents(docs, seed, whole_documents=True)
+    times = F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0)
+    taken = mixed.select("doc_id", times.alias("_times")).where("_times > 0")
+    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return repeated.select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document, repeats counted."""
     mixed = mix_documents(tables.read(spark, data_dir, "documents"))

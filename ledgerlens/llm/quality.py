@@ -155,3 +155,8 @@ def assess(docs: DataFrame, rank_file: str | None = None, fence: float = FENCE)
 def assessed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of all documents."""
     return assess(tables.read(spark, data_dir, "documents"))
+
+
+def keep_sound(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """The documents that ``assess`` keeps, with all their columns."""
+    return docs.join(assess(docs, rank_file).where("kept").select("doc_id"), "doc_id", "left_semi")

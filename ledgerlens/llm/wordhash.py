@@ -43,7 +43,7 @@ class Words:
         return len(self.doc_at) - 1
 
     def hashes(self) -> np.ndarray:
-        return _mix(_runs(_BYTE_VALUES[self.data], self.start, self.end))
+        return mix(runs(_BYTE_VALUES[self.data], self.start, self.end))
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Hash and document (counted from 0) of every line that holds a word."""
@@ -54,7 +54,7 @@ class Words:
         held = np.searchsorted(self.start, end) > np.searchsorted(self.start, start)
         owner = np.searchsorted(self.ends, start, "right") - 1
         values = _BYTE_VALUES[self.data] if size else np.zeros(0, np.uint64)
-        return _mix(_runs(values, start[held], end[held])), owner[held]
+        return mix(runs(values, start[held], end[held])), owner[held]
 
     def text(self, i: int, j: int) -> str:
         """Words ``i`` to ``j - 1`` joined by single spaces."""
@@ -62,7 +62,7 @@ class Words:
         return b" ".join(raw.split()).decode("utf-8")
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -76,7 +76,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def _runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """For each run ``start`` to ``end``: sum of ``values[start + k] * base**k``."""
     up, down = _powers(1 << max(20, int(len(values) + 1).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -89,7 +89,7 @@ def windows(hashes: np.ndarray, doc_at: np.ndarray, size: int) -> tuple[np.ndarr
     counts = np.maximum(np.diff(doc_at) - size + 1, 0)
     at = np.concatenate([[0], np.cumsum(counts)])
     start = np.arange(at[-1]) + np.repeat(doc_at[:-1] - at[:-1], counts)
-    return _mix(_runs(hashes, start, start + size)), at
+    return mix(runs(hashes, start, start + size)), at
 
 
 def split(column: pa.Array) -> Iterator[Words]:
