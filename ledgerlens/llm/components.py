@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import tables
 
 
+def linked_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id that each node of one block reaches over its symmetric matrix of links."""
+    labels, nodes = ids.copy(), np.flatnonzero(linked.any(1))
+    inner = linked[np.ix_(nodes, nodes)]
+    while len(nodes):
+        around = np.where(inner, labels[nodes][None, :], np.iinfo(np.int64).max).min(1)
+        lower = np.minimum(labels[nodes], around)
+        if np.array_equal(lower, labels[nodes]):
+            break
+        labels[nodes] = lower
+    return labels
+
+
 def _linked_to_smallest(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import tables, wordhash
-from ledgerlens.llm.components import components
+from ledgerlens.llm.components import components, linked_roots
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -118,16 +118,6 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray], similarity: float)
     return shared >= similarity * union - 1e-6
 
 
-def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id that each node reaches over a symmetric matrix of links."""
-    labels = ids
-    while True:
-        lower = np.minimum(labels, np.where(linked, labels[None, :], np.iinfo(np.int64).max).min(1))
-        if np.array_equal(lower, labels):
-            return labels
-        labels = lower
-
-
 def _compare(table: pa.Table, size: int, similarity: float) -> pa.Table:
     """Links inside one piece of work, of one or several candidate groups."""
     table = table.sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
@@ -149,14 +139,14 @@ def _compare(table: pa.Table, size: int, similarity: float) -> pa.Table:
         if low[group[0]] == high[group[0]]:
             np.fill_diagonal(alike, False)
             out_links[first] = alike @ copies[first]
-            out_roots[first] = _roots(alike, ids[first])
+            out_roots[first] = linked_roots(alike, ids[first])
         else:
             out_links[first], out_links[second] = alike @ copies[second], alike.T @ copies[first]
             both = np.concatenate([first, second])
             linked = np.zeros((len(both), len(both)), bool)
             linked[: len(first), len(first) :] = alike
             linked[len(first) :, : len(first)] = alike.T
-            out_roots[both] = _roots(linked, ids[both])
+            out_roots[both] = linked_roots(linked, ids[both])
     return pa.table({"doc_id": ids, "links": out_links, "root": out_roots})
 
 
