@@ -22,7 +22,7 @@ from ledgerlens.llm import tables
 BUCKETS = 1 << 17
 GRAM_SIZES = (3, 4, 5, 6)
 DIMENSIONS = 8
-TRAINING_DOCUMENTS = {1: 2500, 0: 5000}
+TRAINING_DOCUMENTS = {1: 2000, 0: 3000}
 """At most so many documents of each label are trained on, chosen by a hash of their ids."""
 MIN_DOCUMENTS = 5
 SCALE = 30.0
