@@ -22,6 +22,9 @@ class FmIndex:
             ones = (column >> bit & 1).astype(bool)
             self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]).astype(np.int64), int((~ones).sum())))
             column = np.concatenate([column[~ones], column[ones]])
+        # Following a symbol from two positions, the results differ by its occurrences between them.
+        every = np.arange(alphabet)
+        self.shift = self.smaller[:-1] - self._follow(every, np.zeros_like(every))
 
     @staticmethod
     def _suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -38,21 +41,19 @@ class FmIndex:
             rank = np.empty_like(rank)
             rank[order] = steps
 
-    def _count_before(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs in the transform before a position."""
-        start = np.zeros_like(at)
+    def _follow(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where positions of the transform lead in the last level when each goes the way of a symbol."""
         for bit, ones, zeros in self.levels:
-            one = (symbol >> bit & 1).astype(bool)
-            at = np.where(one, zeros + ones[at], at - ones[at])
-            start = np.where(one, zeros + ones[start], start - ones[start])
-        return at - start
+            before = ones[at]
+            at = np.where(symbol >> bit & 1, zeros + before, at - before)
+        return at
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ``patterns`` the range of ``order`` whose suffixes begin with it."""
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), len(self.order), np.int64)
-        for k in range(patterns.shape[1] - 1, -1, -1):
+        last = patterns[:, -1]
+        low, high = self.smaller[last], self.smaller[last + 1]
+        for k in range(patterns.shape[1] - 2, -1, -1):
             symbol = patterns[:, k]
-            low = self.smaller[symbol] + self._count_before(symbol, low)
-            high = self.smaller[symbol] + self._count_before(symbol, high)
+            low = self.shift[symbol] + self._follow(symbol, low)
+            high = self.shift[symbol] + self._follow(symbol, high)
         return low, high

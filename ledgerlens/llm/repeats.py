@@ -19,7 +19,7 @@ from ledgerlens.llm.fm_index import FmIndex
 
 WINDOW = 20
 ANCHOR = 5
-STRETCHES_PER_SHARD = 20_000
+STRETCHES_PER_SHARD = 4_000
 _STRETCH = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 
 
