@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+BLOCK = 4096
+"""Patterns searched together; few enough for their positions to stay in the processor's cache."""
+
 
 class FmIndex:
     """Burrows-Wheeler transform of some sequences, held in a wavelet tree.
@@ -24,7 +27,7 @@ class FmIndex:
             column = np.concatenate([column[~ones], column[ones]])
         # Following a symbol from two positions, the results differ by its occurrences between them.
         every = np.arange(alphabet)
-        self.shift = self.smaller[:-1] - self._follow(every, np.zeros_like(every))
+        self.shift = self.smaller[:-1] - self._follow(self._branches(every), np.zeros_like(every))
 
     @staticmethod
     def _suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -41,19 +44,26 @@ class FmIndex:
             rank = np.empty_like(rank)
             rank[order] = steps
 
-    def _follow(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Where positions of the transform lead in the last level when each goes the way of a symbol."""
-        for bit, ones, zeros in self.levels:
+    def _follow(self, bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where positions of the transform lead in the last level when each takes its row of branches."""
+        for (_, ones, zeros), one in zip(self.levels, bits, strict=True):
             before = ones[at]
-            at = np.where(symbol >> bit & 1, zeros + before, at - before)
+            at = np.where(one, zeros + before, at - before)
         return at
 
+    def _branches(self, symbols: np.ndarray) -> np.ndarray:
+        return np.stack([(symbols >> bit & 1).astype(bool) for bit, _, _ in self.levels])
+
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ``patterns`` the range of ``order`` whose suffixes begin with it."""
+        parts = [self._search(patterns[i : i + BLOCK]) for i in range(0, len(patterns), BLOCK)]
+        low, high = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
+        return low, high
+
+    def _search(self, patterns: np.ndarray) -> np.ndarray:
         last = patterns[:, -1]
-        low, high = self.smaller[last], self.smaller[last + 1]
+        ends = np.stack([self.smaller[last], self.smaller[last + 1]])
         for k in range(patterns.shape[1] - 2, -1, -1):
             symbol = patterns[:, k]
-            low = self.shift[symbol] + self._follow(symbol, low)
-            high = self.shift[symbol] + self._follow(symbol, high)
-        return low, high
+            ends = self.shift[symbol] + self._follow(self._branches(symbol), ends)
+        return ends
