@@ -104,7 +104,8 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
 
 def ledger_quarantine(raw: DataFrame) -> DataFrame:
     """Transactions left out of the cleaned ledger for a missing or invalid date."""
-    return quarantine_winners(winning_deliveries(raw))
+    suspects = raw.where(date_problem(F.col("txn_date")).isNotNull()).select("txn_id").distinct()
+    return quarantine_winners(winning_deliveries(raw.join(suspects, "txn_id", "left_semi")))
 
 
 # DuckDB statements of the same results, used by the tests ------------------

@@ -7,7 +7,6 @@ than re-running the de-duplication.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +20,13 @@ from ledgerlens.sources import store, tables
 def build_clean_ledger(spark: SparkSession, data_dir: str, ledger_path: str, quarantine_path: str | None = None) -> DataFrame:
     """Clean the raw deliveries, write the ledger (and quarantine), return it read back.
 
-    The winning deliveries are persisted once so the ledger and the
-    quarantine come from a single de-duplication; a lost executor's blocks
-    are recomputed from the raw files.
+    The quarantine chooses only among transactions with an unusable date, so it
+    costs little beside the ledger.
     """
     raw = tables.read_ledger_txns(spark, data_dir)
-    winners = cleaning.winning_deliveries(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write_clean_ledger(cleaning.clean_winners(winners), ledger_path)
-        if quarantine_path is not None:
-            store.write_table(cleaning.quarantine_winners(winners), quarantine_path)
-    finally:
-        winners.unpersist()
+    store.write_clean_ledger(cleaning.clean_winners(cleaning.winning_deliveries(raw)), ledger_path)
+    if quarantine_path is not None:
+        store.write_table(cleaning.ledger_quarantine(raw), quarantine_path)
     return store.read_clean_ledger(spark, ledger_path)
 
 

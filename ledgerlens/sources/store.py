@@ -56,6 +56,7 @@ def write_clean_ledger(cleaned: DataFrame, path: str) -> None:
         cleaned.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # months that no longer exist must go
         .partitionBy("period")
         .parquet(path)
     )

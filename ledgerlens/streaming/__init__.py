@@ -1,5 +1,5 @@
 """Incremental maintenance of the cleaned ledger and its cells from a delivery stream."""
 
-from ledgerlens.streaming.ledger_stream import DEFAULT_BUCKETS, LedgerStream
+from ledgerlens.streaming.ledger_stream import LedgerStream
 
-__all__ = ["DEFAULT_BUCKETS", "LedgerStream"]
+__all__ = ["LedgerStream"]

@@ -21,7 +21,7 @@ from ledgerlens.plans import reports, streams
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.sources import tables as input_tables
 from ledgerlens.sources.schemas import LEDGER_TXNS_SCHEMA
-from ledgerlens.streaming import LedgerStream
+from ledgerlens.streaming import LedgerStream, ledger_stream
 
 
 def _write_file(folder: str, name: str, rows: list[tuple]) -> None:
@@ -65,7 +65,7 @@ def test_restart_and_corrections(spark, stream_case):
     all_rows = [r for f in files for r in f]
     full = write_tables(os.path.join(os.path.dirname(out), "full"), all_rows)
 
-    stream = LedgerStream(out, buckets=4)
+    stream = LedgerStream(out, snapshot_every=2)
     _write_file(src, "part-0.parquet", files[0])
     stream.run(spark, src, max_files_per_trigger=1)
     alerts = {(r["account_id"], r["category"]) for r in _alerts(spark, stream, tables).collect()}
@@ -74,7 +74,7 @@ def test_restart_and_corrections(spark, stream_case):
     # A new run resumes from the checkpoint and merges only the new files.
     _write_file(src, "part-1.parquet", files[1])
     _write_file(src, "part-2.parquet", files[2])
-    stream = LedgerStream(out, buckets=4)
+    stream = LedgerStream(out, snapshot_every=2)
     stream.run(spark, src, max_files_per_trigger=1)
 
     assert rows_of(stream.ledger(spark)) == rows_of(reports.clean_ledger(spark, full, os.path.join(out, "..", "batch")))
@@ -93,19 +93,13 @@ def test_replayed_batch_changes_nothing(spark, stream_case):
     files = _deliveries()
     for i, rows in enumerate(files):
         _write_file(src, f"part-{i}.parquet", rows)
-    stream = LedgerStream(out, buckets=4)
+    stream = LedgerStream(out, snapshot_every=2)
     stream.run(spark, src, max_files_per_trigger=1)
     before_ledger = rows_of(stream.ledger(spark))
     before_cells = rows_of(stream.cells(spark))
-    # The log is compacted as it goes: a current winner and at most the version it replaced.
-    per_txn = spark.read.parquet(stream.log_path).groupBy("txn_id").count()
-    assert per_txn.agg({"count": "max"}).first()[0] <= 2
-    raw = input_tables.read_ledger_txns(spark, tables)
-    assert spark.read.parquet(stream.log_path).count() < raw.count()
-
     # Merge the last file again under its batch id, as after a crash before the commit.
     last = spark.read.schema(LEDGER_TXNS_SCHEMA).parquet(os.path.join(src, "part-2.parquet"))
-    stream.merge_batch(last, 2)
+    stream.merge_batch(ledger_stream._with_file(last), 2)
     assert rows_of(stream.ledger(spark)) == before_ledger
     assert rows_of(stream.cells(spark)) == before_cells
 
@@ -117,3 +111,34 @@ def test_report_functions_read_the_whole_table(spark, scratch):
     assert rows_of(got) == rows_of(cashflow.monthly_net_savings(LedgerData(spark, tables).cells))
     # A second call finds nothing new and returns the same rows.
     assert rows_of(streams.streaming_monthly_cashflow(spark, tables, out)) == rows_of(got)
+
+
+def test_stop_while_a_snapshot_is_written(spark, stream_case):
+    tables, src, out = stream_case
+    for i, rows in enumerate(_deliveries()):
+        _write_file(src, f"part-{i}.parquet", rows)
+    stream = LedgerStream(out, snapshot_every=2)
+    stream.run(spark, src, max_files_per_trigger=1)
+    expected = rows_of(stream.ledger(spark))
+    # Without its marker the snapshot counts as unfinished, and the batches alone give the ledger.
+    os.remove(os.path.join(stream.root, "snapshots", "batch=2", "_SUCCESS"))
+    assert rows_of(stream.ledger(spark)) == expected
+
+
+def test_rewritten_and_neighbouring_files(spark, scratch):
+    rows = ledger_rows()
+    tables = write_tables(os.path.join(scratch, "tables"), rows[:5])
+    out = os.path.join(scratch, "out")
+    _write_file(tables, "ledger_txns.parquet_old", rows[8:])
+    assert rows_of(streams.incremental_clean_ledger(spark, tables, out)) == rows_of(LedgerData(spark, tables).tx)
+    _write_file(tables, "ledger_txns.parquet", rows[:8])
+    assert rows_of(streams.incremental_clean_ledger(spark, tables, out)) == rows_of(LedgerData(spark, tables).tx)
+
+
+@pytest.mark.parametrize("rows", [[], [txn(1, A, "2024-02-30", "Expense", "Food", 1)]])
+def test_nothing_clean_arrived(spark, scratch, rows):
+    tables = write_tables(os.path.join(scratch, "tables"), rows)
+    out = os.path.join(scratch, "out")
+    assert streams.incremental_clean_ledger(spark, tables, out).count() == 0
+    assert streams.streaming_monthly_cashflow(spark, tables, out).count() == 0
+    assert streams.streaming_overspend_alerts(spark, tables, out).count() == 0
