@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from compare import rows_of
 
+from ledgerlens.operators import cleaning
 from ledgerlens.plans import reports
 from ledgerlens.sources import csv as csv_io
 
@@ -66,3 +67,16 @@ def test_cleaned_ledger_csv_round_trip(spark, scratch):
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in tx.schema]
     assert rows_of(back) == rows_of(tx)
     assert "" in {r["notes"] for r in back.collect()}
+
+
+def test_exports_of_accounts_and_months_can_be_combined(spark, scratch):
+    # Made-up exports of one line each.
+    header = "date,type,description,category,amount,notes\n"
+    parts = []
+    for account, month in ((1, "01"), (1, "02"), (2, "01")):
+        path = os.path.join(scratch, f"{account}-{month}.csv")
+        with open(path, "w") as f:
+            f.write(f"{header}2024-{month}-05,Expense,Shop,Food,10.00,\n")
+        parts.append(csv_io.read_transactions_csv(spark, path, account))
+    combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert cleaning.winning_deliveries(combined).count() == 3
