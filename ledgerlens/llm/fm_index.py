@@ -54,16 +54,21 @@ class FmIndex:
     def _branches(self, symbols: np.ndarray) -> np.ndarray:
         return np.stack([(symbols >> bit & 1).astype(bool) for bit, _, _ in self.levels])
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``patterns`` the range of ``order`` whose suffixes begin with it."""
-        parts = [self._search(patterns[i : i + BLOCK]) for i in range(0, len(patterns), BLOCK)]
-        low, high = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
-        return low, high
+    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of ``patterns`` that occur twice or more, and the range of ``order`` whose suffixes begin with each."""
+        parts = [self._search(patterns[i : i + BLOCK], i) for i in range(0, len(patterns), BLOCK)]
+        rows, low, high = np.concatenate([np.zeros((3, 0), np.int64), *parts], axis=1)
+        return rows, low, high
 
-    def _search(self, patterns: np.ndarray) -> np.ndarray:
+    def _search(self, patterns: np.ndarray, first: int) -> np.ndarray:
+        rows = np.arange(len(patterns))
         last = patterns[:, -1]
         ends = np.stack([self.smaller[last], self.smaller[last + 1]])
         for k in range(patterns.shape[1] - 2, -1, -1):
-            symbol = patterns[:, k]
+            # An end of a pattern that occurs once can't begin to occur more often.
+            often = ends[1] - ends[0] > 1
+            rows, ends = rows[often], ends[:, often]
+            symbol = patterns[rows, k]
             ends = self.shift[symbol] + self._follow(self._branches(symbol), ends)
-        return ends
+        often = ends[1] - ends[0] > 1
+        return np.stack([rows[often] + first, *ends[:, often]])

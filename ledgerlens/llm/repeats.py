@@ -93,16 +93,18 @@ def _search_shard(table: pa.Table) -> pa.Table:
     owner = np.repeat(np.arange(len(lengths)), windows)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     begin = (ends - lengths - 1)[owner] + offset
-    low, high = index.search(symbols[begin[:, None] + np.arange(WINDOW)])
+    found, low, high = index.search(symbols[begin[:, None] + np.arange(WINDOW)])
     # Order of all positions by document and word; windows of one text position may lie in two stretches' ends.
     doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
     place = np.full(len(symbols), len(symbols), np.int64)
     by_place = np.lexsort((start[owner] + offset, doc[owner]))
     place[begin[by_place]] = np.arange(len(begin))
-    edges, where = np.unique(low, return_inverse=True)
-    earliest = np.minimum.reduceat(place[index.order], edges)
-    # Ranges of different windows don't overlap; what lies between them is no window's start.
-    repeated = (earliest[where] < place[begin]) & (high - low > 1)
+    ranges, where = np.unique(low, return_index=True)
+    limits = np.stack([ranges, high[where]], axis=1).ravel()
+    # Each range is followed by what lies between it and the next, which no window begins twice.
+    earliest = np.minimum.reduceat(np.append(place[index.order], len(symbols)), limits)[::2] if len(limits) else limits
+    repeated = np.zeros(len(begin), bool)
+    repeated[found] = earliest[np.searchsorted(ranges, low)] < place[begin[found]]
     bits = np.bincount(owner, repeated * 2.0**offset, len(lengths)).astype(np.int64)
     return table.select(["anchor", "content", "doc_id", "start"]).append_column("repeated", pa.array(bits))
 
