@@ -454,3 +454,17 @@ g AS (
 SELECT account_kind, period, n::BIGINT AS n_accounts, inc::DECIMAL(18,2) AS total_income, exp::DECIMAL(18,2) AS total_expenses,
   (inc - exp)::DECIMAL(18,2) AS net_savings, {rnd_sql(pct_sql('inc - exp', 'inc'), 2)} AS savings_rate
 FROM g"""
+
+COMBINED_MONTHLY_SUMMARY_SQL = f"""WITH {LEDGER_BASE_CTES},
+together AS (
+  SELECT period, count(DISTINCT account_id) AS n_accounts, sum(total) FILTER (WHERE type = 'Income') AS income,
+    sum(total) FILTER (WHERE type = 'Income' AND category = 'Salary') AS salary,
+    sum(total) FILTER (WHERE type = 'Income' AND category = 'Side Income') AS side,
+    sum(total) FILTER (WHERE type = 'Expense') AS expenses
+  FROM cells WHERE type IN ('Income', 'Expense') GROUP BY period
+)
+SELECT period, month(period)::INTEGER AS month, strftime(period, '%B') AS month_name, n_accounts,
+  income::DECIMAL(18,2) AS total_income, salary::DECIMAL(18,2) AS salary_income, coalesce(side, 0)::DECIMAL(18,2) AS side_income,
+  expenses::DECIMAL(18,2) AS total_expenses, (income - expenses)::DECIMAL(18,2) AS net_savings,
+  {rnd_sql(pct_sql('income - expenses', 'income'), 2)} AS savings_rate
+FROM together WHERE income IS NOT NULL"""

@@ -72,22 +72,25 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     missing; a change to or from a missing value counts.
     """
     rule = delivery_order_key()
-    first = F.struct(F.col("loaded_at").alias("arrived"), rule.alias("rule"))
+    # The rules that follow category can't change the first delivery's amount or category.
+    first = F.struct(
+        "loaded_at", F.col("amount").isNull(), (-F.col("amount")).alias("largest_first"), "txn_date", "type", "category", "amount"
+    )
     agg = raw.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min(first).alias("first"),
         F.min(rule).alias("winner"),
     )
-    old_amount = F.col("first.rule.amount")
+    old_amount = F.col("first.amount")
     new_amount = F.col("winner.amount")
-    old_cat = blank_to_null(F.col("first.rule.category"))
+    old_cat = blank_to_null(F.col("first.category"))
     new_cat = blank_to_null(F.col("winner.category"))
     changed = ~old_amount.eqNullSafe(new_amount) | ~old_cat.eqNullSafe(new_cat)
     return agg.filter((F.col("n_deliveries") >= 2) & changed).select(
         "txn_id",
         F.col("winner.account_id").alias(KEY),
         F.col("n_deliveries").cast("bigint").alias("n_deliveries"),
-        F.col("first.arrived").alias("first_loaded_at"),
+        F.col("first.loaded_at").alias("first_loaded_at"),
         F.col("winner.loaded_at").alias("counted_loaded_at"),
         old_amount.alias("old_amount"),
         new_amount.alias("new_amount"),

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.config import KEY, TREND_THRESHOLD
 from ledgerlens.functions import div_round_half_even, money, months_from, to_cents
@@ -144,14 +145,16 @@ def forecast_table(t: DataFrame, spend: DataFrame, periods: Sequence[str], thres
 
 def trend_line(t: DataFrame, spend: DataFrame) -> DataFrame:
     """Fitted value for every month from the window start through the target month."""
-    lines = t.select(KEY, "category", "target_period", _slope(t).alias("slope"), _intercept(t).alias("intercept"))
     grid = t.select(
         KEY,
         "category",
+        "target_period",
+        _slope(t).alias("slope"),
+        _intercept(t).alias("intercept"),
         F.explode(F.sequence("first_period", "target_period", F.expr("interval 1 month"))).alias("period"),
     )
     x = months_from(F.col("target_period"), F.col("period")).cast("double")
-    j = grid.join(lines, [KEY, "category"]).join(spend, [KEY, "category", "period"], "left")
+    j = grid.join(spend, [KEY, "category", "period"], "left")
     return j.select(
         KEY,
         "category",
@@ -162,6 +165,56 @@ def trend_line(t: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+def forecast_backtest(spend: DataFrame) -> DataFrame:
+    """How far each month's forecast from the months before it would have missed.
+
+    Every month of an account and category with an earlier one is tested
+    against the line through all earlier months, and against repeating the
+    last of them. Running sums give all lines in one pass over the months.
+    """
+    month = F.year("period") * 12 + F.month("period")
+    points = spend.select(KEY, "category", "period", month.cast("bigint").alias("m"), to_cents(F.col("actual")).alias("y"))
+    months = Window.partitionBy(KEY, "category").orderBy("period")
+    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
+    m, y, n = F.col("m"), F.col("y"), F.col("n")
+    # Sums over the earlier months, then moved so that the tested month is at 0.
+    sums = points.select(
+        KEY,
+        "category",
+        "m",
+        "y",
+        F.lag("y").over(months).alias("previous"),
+        F.count(F.lit(1)).over(earlier).alias("n"),
+        F.sum(m).over(earlier).alias("sm"),
+        F.sum(m * m).over(earlier).alias("smm"),
+        F.sum(y).over(earlier).cast(CENTS).alias("sy"),
+        F.sum((m.cast(CENTS) * y).cast(CENTS)).over(earlier).cast(CENTS).alias("smy"),
+    ).where("n > 0")
+    moved = sums.withColumns(
+        {
+            "sx": F.col("sm") - n * m,
+            "sxx": F.col("smm") - 2 * m * F.col("sm") + n * m * m,
+            "sxy": (F.col("smy") - (m.cast(CENTS) * F.col("sy")).cast(CENTS)).cast(CENTS),
+        }
+    )
+    at_zero = (F.col("sy") * F.col("sxx").cast(CENTS) - F.col("sx").cast(CENTS) * F.col("sxy")).cast(CENTS)
+    tested = moved.withColumns(
+        {
+            "intercept_num": F.when(n == 1, F.col("sy")).otherwise(at_zero),
+            "den": F.when(n == 1, F.lit(1)).otherwise(n * F.col("sxx") - F.col("sx") * F.col("sx")),
+        }
+    ).withColumn("missed", F.abs(to_cents(_forecast()) - y))
+
+    def mean(cents: F.Column) -> F.Column:
+        return F.sum(cents).cast("double") / F.lit(100.0) / F.count(F.lit(1))
+
+    return tested.groupBy(KEY, "category").agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        mean(F.col("missed")).alias("mean_abs_error"),
+        mean(F.abs(F.col("previous") - y)).alias("last_month_error"),
+    )
+
+
 def forecast_vs_budget(forecast: DataFrame, category_budgets: DataFrame) -> DataFrame:
     """Each forecast beside the shared budget, flagged when expected over it."""
     j = forecast.join(shared_budgets(category_budgets), "category", "left")
@@ -269,3 +322,22 @@ SELECT f.account_id, f.category, f.target_period, f.forecast, {_TREND} AS trend,
   t.snum::DOUBLE / t.den::DOUBLE / 100.0 AS slope, f.monthly_budget, f.vs_budget, f.over_budget,
   CASE WHEN f.over_budget THEN 'Over Budget' ELSE 'Within Budget' END AS flag
 FROM fvb f JOIN trend t ON f.account_id = t.account_id AND f.category = t.category"""
+
+FORECAST_BACKTEST_SQL = f"""WITH {LEDGER_BASE_CTES},
+pairs AS (
+  SELECT c.account_id, c.category, c.period, (c.actual * 100)::HUGEINT AS y,
+    date_diff('month', c.period, p.period)::HUGEINT AS px, (p.actual * 100)::HUGEINT AS py
+  FROM spend c JOIN spend p ON c.account_id = p.account_id AND c.category = p.category AND p.period < c.period
+),
+lines AS (
+  SELECT account_id, category, period, y, arg_max(py, px) AS previous,
+    CASE WHEN count(*) = 1 THEN sum(py) ELSE sum(py) * sum(px * px) - sum(px) * sum(px * py) END::HUGEINT AS num,
+    CASE WHEN count(*) = 1 THEN 1 ELSE count(*) * sum(px * px) - sum(px) * sum(px) END::HUGEINT AS den
+  FROM pairs GROUP BY ALL
+),
+tests AS (
+  SELECT *, CASE WHEN num <= 0 THEN 0 ELSE {half_even_div_sql('num', 'den')} END AS forecast FROM lines
+)
+SELECT account_id, category, count(*) AS n_forecasts, sum(abs(forecast - y))::DOUBLE / 100 / count(*) AS mean_abs_error,
+  sum(abs(previous - y))::DOUBLE / 100 / count(*) AS last_month_error
+FROM tests GROUP BY ALL"""

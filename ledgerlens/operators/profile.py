@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.config import EXPENSE, INCOME, KEY
 from ledgerlens.operators.cells import LEDGER_BASE_CTES
+from ledgerlens.sources.store import checkpointed
 
 # Quartiles reported by the summary statistics.
 QUANTILES = (0.25, 0.5, 0.75)
@@ -215,7 +216,7 @@ def describe_ledger(tx: DataFrame) -> DataFrame:
     deviations), the quartiles from ``exact_quantiles``. No task holds more
     than one bucket of distinct values, however large the ledger.
     """
-    counts = value_counts(tx).checkpoint(eager=True)
+    counts = checkpointed(value_counts(tx))
     names = tx.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in DESCRIBED])).alias("column_name")
     )

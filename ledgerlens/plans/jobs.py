@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY
-from ledgerlens.operators import cashflow, cleaning, forecast, profile
+from ledgerlens.operators import cashflow, cells, cleaning, forecast, profile, spending
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.sources import store, tables
@@ -81,6 +81,26 @@ def run_forecast(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool
     return written
 
 
+def run_combined_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Report all accounts together as one ledger.
+
+    Writes spending per category and next month's forecast and returns the
+    monthly summary with the number of accounts active in each month.
+    """
+    each = LedgerData(spark, data_dir, share_cells=True).cells
+    together = each.groupBy(F.lit(0).alias(KEY), "period", "type", "category").agg(
+        F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows")
+    )
+    store.write_table(spending.category_totals(together).drop(KEY), f"{out_dir}/category_totals")
+    trend = forecast.trend_sums(spending.category_monthly_spend(together), cells.account_windows(together))
+    store.write_table(forecast.forecast_next_month(trend).drop(KEY), f"{out_dir}/forecast")
+    active = each.where(cells.is_income() | cells.is_expense())
+    active = active.groupBy("period").agg(F.count_distinct(KEY).alias("n_accounts"))
+    summary = cashflow.monthly_summary(together).drop(KEY).join(active, "period")
+    leading = ["period", "month", "month_name", "n_accounts"]
+    return summary.select(*leading, *[c for c in summary.columns if c not in leading])
+
+
 def run_insights(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool = False) -> DataFrame:
     """Produce each account's ordered insight feed, write it and return it read back."""
     tx = cached_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", refresh)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import budget, cells, cleaning, forecast, spending, validation
 from ledgerlens.sources import tables
+from ledgerlens.sources.store import checkpointed
 
 
 class LedgerData:
@@ -81,7 +82,7 @@ class LedgerData:
         # them from the cached blocks, which are released once it is reliable.
         c.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return c.checkpoint(eager=True)
+            return checkpointed(c)
         finally:
             c.unpersist()
 

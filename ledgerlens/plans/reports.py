@@ -8,12 +8,13 @@ under the session's shared working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_AVERAGE_CATEGORIES, DEFAULT_PERIODS, EXPENSE, SALARY, SAVINGS_FLOOR, SAVINGS_TARGET, TREND_THRESHOLD
-from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, profile, spending, validation
+from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, profile, restatements, spending, unusual, validation
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.plans import jobs
 from ledgerlens.plans.ledger import LedgerData
@@ -55,6 +56,12 @@ def insights_job(spark: SparkSession, data_dir: str, refresh: bool = False, out_
     return jobs.run_insights(spark, data_dir, out, refresh)
 
 
+def combined_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly report over all accounts taken together as one ledger."""
+    out = out_dir or f"{store.output_root(spark, data_dir)}/combined_report"
+    return jobs.run_combined_report(spark, data_dir, out)
+
+
 # Cash flow ---------------------------------------------------------------
 
 
@@ -156,6 +163,11 @@ def expense_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.expense_timeline(LedgerData(spark, data_dir).tx)
 
 
+def unusual_expenses(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Payments far above the median of their account and category."""
+    return unusual.unusual_expenses(LedgerData(spark, data_dir).tx, factor)
+
+
 # Budgets -----------------------------------------------------------------
 
 
@@ -248,6 +260,11 @@ def forecast_over_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_over_budget(LedgerData(spark, data_dir, share_cells=True).forecast_vs_budget)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far past forecasts would have missed, beside repeating the last month."""
+    return forecast.forecast_backtest(LedgerData(spark, data_dir).spend)
+
+
 # Insights ----------------------------------------------------------------
 
 
@@ -341,3 +358,8 @@ def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-delivered transactions whose amount or category changed, old and new values."""
     return deliveries.correction_audit(LedgerData(spark, data_dir).raw)
+
+
+def restated_months(spark: SparkSession, data_dir: str, as_of: dt.datetime = restatements.DEFAULT_AS_OF) -> DataFrame:
+    """Months whose income or expenses changed since a report made at ``as_of``."""
+    return restatements.restated_months(LedgerData(spark, data_dir).raw, as_of)

@@ -24,6 +24,15 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared working folder, its lineage cut."""
+    spark = df.sparkSession
+    folder = work_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for stored outputs derived from the tables in ``data_dir``."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
