@@ -18,6 +18,8 @@ FENCE = 2.0
 """How many interquartile ranges a measure may lie outside the quartiles of its language."""
 MIN_LANGUAGE_DOCUMENTS = 30
 """Languages with fewer documents than this take the widest band of the others."""
+MIN_SOURCE_DOCUMENTS = 10
+"""Sources with fewer documents than this in a language are joined with others before their quartiles are taken."""
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -103,15 +105,37 @@ def measure(text: Column, rank_file: str) -> Column:
     return measured(text)
 
 
+def source_quartiles(measured: DataFrame) -> DataFrame:
+    """Number of distinct texts and quartiles of each measure, per language and source.
+
+    Only texts that pass the base rules count, each once however often it occurs.
+    Small sources are dealt into groups of about twice ``MIN_SOURCE_DOCUMENTS`` texts.
+    """
+    texts = measured.where(~F.col("base_failed")).groupBy("lang", "text_key")
+    texts = texts.agg(F.min("source_key").alias("source_key"), *[F.min(name).alias(name) for name in MEASURES])
+    sizes = texts.groupBy("lang", "source_key").agg(F.count(F.lit(1)).alias("n"))
+    small = F.col("n") < MIN_SOURCE_DOCUMENTS
+    groups = F.greatest(F.lit(1), F.floor(F.sum(F.when(small, F.col("n"))) / (2 * MIN_SOURCE_DOCUMENTS)))
+    groups = sizes.groupBy("lang").agg(groups.alias("groups")).toDF("group_lang", "groups")
+    dealt = sizes.join(F.broadcast(groups), F.col("lang").eqNullSafe(F.col("group_lang"))).select(
+        F.col("lang").alias("dealt_lang"),
+        F.col("source_key").alias("dealt_key"),
+        F.when(small, F.pmod("source_key", "groups")).otherwise(F.col("source_key")).alias("source_group"),
+    )
+    same = F.col("lang").eqNullSafe(F.col("dealt_lang")) & (F.col("source_key") == F.col("dealt_key"))
+    quartiles = [F.percentile_approx(name, [0.25, 0.75], 10_000).alias(name) for name in MEASURES]
+    return texts.join(dealt, same).groupBy("lang", "source_group").agg(F.count(F.lit(1)).alias("documents"), *quartiles)
+
+
 def language_bands(measured: DataFrame, fence: float = FENCE) -> DataFrame:
     """Per language the lowest and highest value of each measure that still passes.
 
-    A band reaches ``fence`` interquartile ranges beyond the quartiles of all
-    documents of the language that pass the base rules.
+    A band reaches ``fence`` interquartile ranges beyond the quartiles of the
+    language, which are the medians of its sources' quartiles. So neither a large
+    source nor a text with many copies moves the band by its number of rows.
     """
-    quartiles = [F.percentile_approx(name, [0.25, 0.75], 10_000).alias(name) for name in MEASURES]
-    sound = measured.where(~F.col("base_failed"))
-    bands = sound.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"), *quartiles)
+    medians = [F.array(*[F.percentile(F.col(name)[i], 0.5) for i in (0, 1)]).alias(name) for name in MEASURES]
+    bands = source_quartiles(measured).groupBy("lang").agg(F.sum("documents").alias("documents"), *medians)
     enough = F.col("documents") >= MIN_LANGUAGE_DOCUMENTS
     languages = Window.partitionBy()
     out = [F.col("lang").alias("band_lang")]
@@ -132,12 +156,14 @@ def assess(docs: DataFrame, rank_file: str | None = None, fence: float = FENCE)
     when over half its words lie in three-word runs that the text repeats. It
     is ``kept`` if it passes them and its tokens lie in its language's band:
     characters per token not too low, share of character pieces not too high
-    and token entropy not too low. Texts in a null language share a band. An
-    empty table gives an empty result; columns besides ``doc_id``, ``text``
-    and ``lang`` are ignored.
+    and token entropy not too low. Texts in a null language share a band, and
+    those without a source count as one source. An empty table gives an empty
+    result; columns besides ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
     """
     rank_file = rank_file or vocabularies.path(VOCABULARY)
-    counts = docs.select("doc_id", "lang", measure(F.col("text"), rank_file).alias("m")).select("doc_id", "lang", "m.*")
+    keys = [F.xxhash64("text").alias("text_key"), F.xxhash64("source").alias("source_key")]
+    counts = docs.select("doc_id", "lang", *keys, measure(F.col("text"), rank_file).alias("m"))
+    counts = counts.select("doc_id", "lang", "text_key", "source_key", "m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = tables.stored(counts.withColumn("base_failed", failed), "quality")
     inside = (

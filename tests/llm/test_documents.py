@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import pytest
 
@@ -48,6 +49,22 @@ def test_quality_counts(docs, texts):
     assert got == {i: expected(text) for i, text in texts.items()}
 
 
+@pytest.mark.parametrize("copied", [False, True])
+def test_quality_bands_do_not_widen_with_junk(spark, copied):
+    """A third of the rows is junk made up for the test, of one source or copies of one text in all sources."""
+    pick = random.Random(3)
+    measured = []
+    for i in range(600):
+        junk = i % 3 == 0
+        value = pick.gauss(2, 0.5) if junk else pick.gauss(4.5, 0.1)
+        text, source = (0, i % 5) if junk and copied else (i, 9 if junk else i % 5)
+        measured.append(("en", False, text, source, 1.5 if junk and copied else value, 0.0, value))
+    names = "lang string, base_failed boolean, text_key long, source_key long"
+    frame = spark.createDataFrame(measured, f"{names}, chars_per_token double, fallback_share double, token_entropy double")
+    band = quality.language_bands(frame).first()
+    assert 3.5 < band.chars_per_token_low < 4.4
+
+
 def test_near_duplicates(docs, texts):
     def grams(text):
         words = corpus.words(text)
