@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from bisect import bisect_right
+from itertools import accumulate, pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import tables
@@ -12,62 +15,59 @@ GROUPS = 1 << 15
 SLICES = 1 << 12
 
 
-def _greedy_parts(sizes: Column, capacity: Column) -> Column:
-    """How many shards filling them in order takes when none may exceed ``capacity``."""
-    start = F.struct(F.lit(1).cast("long").alias("parts"), F.lit(0).cast("long").alias("filled"))
-
-    def place(at: Column, size: Column) -> Column:
-        fits = at["filled"] + size <= capacity
-        return F.struct(
-            F.when(fits, at["parts"]).otherwise(at["parts"] + 1).alias("parts"),
-            F.when(fits, at["filled"] + size).otherwise(size).alias("filled"),
-        )
-
-    return F.aggregate(sizes, start, place)["parts"]
+def _shard_end(totals: list[int], first: int, last: int, capacity: int) -> int:
+    """End of a shard filled from group ``first`` on; a group above ``capacity`` has a shard to itself."""
+    return max(first + 1, bisect_right(totals, totals[first] + capacity, first, last + 1) - 1)
 
 
-def smallest_capacity(sizes: Column, shards: int) -> Column:
-    """Smallest shard size for which ``sizes``, cut in order, fit in ``shards`` shards.
+def smallest_capacity(totals: list[int], first: int, last: int, shards: int) -> int:
+    """Smallest shard size for which the groups ``first`` to ``last - 1``, cut in order, fit in ``shards`` shards.
 
-    Binary search between the largest single size and the sum of all.
+    ``totals`` are the running sums of the group sizes from 0 on. Groups above the capacity
+    stand alone, so one oversized group does not widen the other shards.
     """
-    total = F.aggregate(sizes, F.lit(0).cast("long"), lambda a, x: a + x)
-    bounds = F.struct(F.array_max(sizes).alias("low"), total.alias("high"))
 
-    def halve(at: Column, _: Column) -> Column:
-        middle = F.floor((at["low"] + at["high"]) / 2).cast("long")
-        enough = _greedy_parts(sizes, middle) <= shards
-        return F.when(at["low"] >= at["high"], at).otherwise(
-            F.struct(
-                F.when(enough, at["low"]).otherwise(middle + 1).alias("low"),
-                F.when(enough, middle).otherwise(at["high"]).alias("high"),
-            )
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(62)), bounds, halve)["high"]
+    def fits(capacity: int) -> bool:
+        at, parts = first, 0
+        while at < last and parts <= shards:
+            at, parts = _shard_end(totals, at, last, capacity), parts + 1
+        return parts <= shards
+
+    low, high = 0, totals[last] - totals[first]
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+    return high
+
+
+def first_groups(totals: list[int], first: int, last: int, shards: int) -> list[int]:
+    """The group that each shard begins with, the largest shard as small as possible and the others near equal."""
+    if shards == 1 or last - first == 1:
+        return [first]
+    capacity = smallest_capacity(totals, first, last, shards)
+    alone = [i for i in range(first, last) if totals[i + 1] - totals[i] > capacity]
+    if not alone:
+        end = _shard_end(totals, first, last, capacity)
+        return [first, *(first_groups(totals, end, last, shards - 1) if end < last else [])]
+    # The groups between oversized ones are cut by themselves; spare shards go where shards are largest.
+    runs = list(pairwise(sorted({first, last, *alone, *(i + 1 for i in alone)})))
+    given = [1] * len(runs)
+    for _ in range(shards - len(runs)):
+        largest = [smallest_capacity(totals, *run, n) for run, n in zip(runs, given, strict=True)]
+        given[largest.index(max(largest))] += 1
+    return [i for run, n in zip(runs, given, strict=True) for i in first_groups(totals, *run, n)]
 
 
 def cut(groups: DataFrame, shards: int) -> DataFrame:
     """The shard of each group: ``grp`` and ``size`` become ``grp`` and ``shard``.
 
-    All groups meet in one row, so their number must be bounded, as it is
+    The sizes are collected, so the number of groups must be bounded, as it is
     when ``grp`` is one of ``GROUPS`` hash values.
     """
-    plan = groups.agg(F.array_sort(F.collect_list(F.struct("grp", "size"))).alias("groups")).where(F.size("groups") > 0)
-    plan = plan.withColumn("capacity", smallest_capacity(F.col("groups.size"), shards))
-    start = F.struct(F.array().cast("array<int>").alias("cuts"), F.lit(0).cast("long").alias("filled"))
-
-    def place(at: Column, group: Column) -> Column:
-        fits = at["filled"] + group["size"] <= F.col("capacity")
-        return F.struct(
-            F.when(fits, at["cuts"]).otherwise(F.array_append(at["cuts"], group["grp"])).alias("cuts"),
-            F.when(fits, at["filled"] + group["size"]).otherwise(group["size"]).alias("filled"),
-        )
-
-    plan = plan.withColumn("cuts", F.aggregate("groups", start, place)["cuts"])
-    return plan.select("cuts", F.explode("groups.grp").alias("grp")).select(
-        "grp", F.size(F.filter("cuts", lambda c: c <= F.col("grp"))).alias("shard")
-    )
+    sizes = sorted((row["grp"], row["size"]) for row in groups.select("grp", "size").collect())
+    totals = [0, *accumulate(size for _, size in sizes)]
+    starts = [sizes[i][0] for i in first_groups(totals, 0, len(sizes), shards)[1:]] if sizes else []
+    return groups.select("grp", sum((F.col("grp") >= grp).cast("int") for grp in starts) + F.lit(0)).toDF("grp", "shard")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -78,7 +78,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     one value are the atomic group that stays whole. The shards are the runs
     of groups with the smallest possible largest shard. Positions count from
     0 within each shard without gaps. A text that repeats over more than a
-    shard's share still stays in one shard, which is then the largest.
+    shard's share still stays in one shard, which is then the largest; the
+    other shards divide the rest nearly equally.
     An empty table gives an empty result; columns besides ``doc_id`` and
     ``text`` are ignored.
     """

@@ -121,6 +121,15 @@ def test_smallest_capacity(spark):
     assert {row.grp: row.shard for row in got} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1}
 
 
+def test_oversized_group_leaves_no_shard_empty(spark):
+    sizes = [(i, 3000 if i == 300 else 10) for i in range(601)]
+    sizes_of = collections.Counter()
+    for row in sharding.cut(spark.createDataFrame(sizes, "grp int, size long"), 8).collect():
+        sizes_of[row.shard] += dict(sizes)[row.grp]
+    assert sorted(sizes_of) == list(range(8))
+    assert sorted(sizes_of.values()) == [750] * 4 + [1000] * 3 + [3000]
+
+
 def test_mix_meets_targets(docs, texts):
     got = mixing.mix_documents(docs).collect()
     taken, source = collections.Counter(), {}
