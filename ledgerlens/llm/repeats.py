@@ -27,8 +27,11 @@ def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(rows + 1)), pa.int32()), values)
 
 
-def find_stretches(text: pa.Array) -> pa.Array:
-    """The stretches of each text: hash of the anchor, hash of all words, first word and number of windows."""
+def find_stretches(text: pa.Array, single: np.ndarray | None = None) -> pa.Array:
+    """The stretches of each text: hash of the anchor, hash of all words, first word and number of windows.
+
+    With ``single``, a sorted array of anchors, only theirs, each window as a stretch of its own.
+    """
     parts: list[pa.Array] = []
     for words in wordhash.split(text):
         hashes = words.hashes()
@@ -50,7 +53,11 @@ def find_stretches(text: pa.Array) -> pa.Array:
             width += step
         anchor = best[start]
         new = np.ones(len(start), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+        if single is None:
+            new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+        else:
+            wanted_here = np.isin(grams[anchor].view(np.int64), single)
+            start, owner, anchor, new = (x[wanted_here] for x in (start, owner, anchor, new))
         begin = np.flatnonzero(new)
         size = np.diff(np.append(begin, len(start)))
         content = wordhash.mix(wordhash.runs(hashes, start[begin], start[begin] + size + WINDOW - 1))
@@ -137,21 +144,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns besides ``doc_id`` and ``text`` are ignored.
 
     Copies of a whole stretch are merged before they reach a shard, so a passage that
-    many documents share costs as much as one.
+    many documents share costs as much as one. Around its ends stretches differ by the
+    words beside it; an anchor with more distinct stretches than a shard should hold is
+    resolved window by window in a grouping instead of in one shard.
     """
     docs = docs.select("doc_id", "text")
     kind = "anchor:long,content:long,start:int,windows:int"
-    stretches = docs.select("doc_id", F.explode(F.arrow_udf(find_stretches, f"array<struct<{kind}>>")("text")).alias("s"))
+    stretches = docs.select("doc_id", F.explode(F.arrow_udf(lambda text: find_stretches(text), f"array<struct<{kind}>>")("text")).alias("s"))
     stretches = stretches.select("doc_id", "s.*")
     shared = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     hits = tables.stored(stretches.join(shared, "anchor", "left_semi"), "stretches")
 
+    sizes = hits.select("anchor", "content").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    fits = F.col("n") <= STRETCHES_PER_SHARD
+    plan = sizes.agg(F.sum(F.when(fits, F.col("n"))).alias("n"), F.collect_list(F.when(~fits, F.col("anchor"))).alias("crowded"))
+    total, crowded = plan.first()
+    windows = None
+    if crowded:
+        single = np.sort(np.array(crowded, np.int64))
+        alone = F.arrow_udf(lambda text: find_stretches(text, single), f"array<struct<{kind}>>")
+        windows = tables.stored(docs.select("doc_id", F.explode(alone("text")).alias("s")).select("doc_id", "s.*"), "windows")
+        hits = hits.join(F.broadcast(windows.select("anchor").distinct()), "anchor", "left_anti")
+
     firsts = hits.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("f"))
     wanted = firsts.groupBy("f.doc_id").agg(
         F.collect_list(F.struct("anchor", "content", F.col("f.start"), F.col("f.windows"))).alias("wanted")
     )
     words = F.arrow_udf(_stretch_words, f"array<struct<{kind},words:array<long>>>")("text", "wanted")
-    shards = max(1, hits.select("anchor", "content").distinct().count() // STRETCHES_PER_SHARD)
+    shards = max(1, (total or 0) // STRETCHES_PER_SHARD)
     searched = (
         docs.join(wanted, "doc_id")
         .select("doc_id", F.explode(words).alias("s"))
@@ -159,6 +179,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(_search_shard, "anchor long, content long, doc_id long, start int, repeated long")
     )
+    if windows is not None:
+        # Equal windows meet in one group, whose earliest place is the only one that repeats nothing.
+        earliest = windows.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("f"))
+        searched = searched.union(earliest.select("anchor", "content", "f.*", F.lit(0).cast("long")))
+        hits = hits.unionByName(windows)
     searched = tables.stored(searched, "searched").toDF("anchor", "content", "first_doc", "first_start", "first_repeated")
 
     # A later copy of a stretch repeats all its windows.

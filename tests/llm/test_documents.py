@@ -103,6 +103,25 @@ def test_repeats(docs, texts):
     assert {row.doc_id: tuple(row[1:]) for row in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_passage_with_many_surroundings_does_not_fill_a_shard(spark, monkeypatch):
+    pick = random.Random(5)
+    passage = [f"p{i}" for i in range(30)]
+    lists = [[f"w{pick.randrange(9**9)}" for _ in range(25)] for _ in range(120)]
+    texts = {i: " ".join(lists[2 * i] + passage + lists[2 * i + 1]) for i in range(60)}
+    docs = corpus.frame(spark, [(i, text, "en", "a", 0, "") for i, text in texts.items()])
+    search = repeats._search_shard
+
+    def bounded(table):
+        assert table.num_rows <= 40
+        return search(table)
+
+    monkeypatch.setattr(repeats, "_search_shard", bounded)
+    monkeypatch.setattr(repeats, "STRETCHES_PER_SHARD", 20)
+    got = {row.doc_id: (row.n_removed, row.kept) for row in repeats.remove_repeats(docs).collect()}
+    kept = {i: " ".join(lists[2 * i] + lists[2 * i + 1]) for i in texts}
+    assert got == {i: (30, kept[i]) if i else (0, texts[i]) for i in texts}
+
+
 def test_shards(docs, texts):
     got = sharding.shard_documents(docs, 4).collect()
     sizes, slots, shard_of = collections.Counter(), collections.defaultdict(list), collections.defaultdict(set)
