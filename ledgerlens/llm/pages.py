@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,7 @@ _CONTAINERS = frozenset(
     "html body div section article main table tbody tr td center figure blockquote ul ol dl nav aside header footer"
     " form menu dialog fieldset details head button".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CHROME_TAGS = frozenset("head nav aside footer form menu dialog button".split())
 _CHROME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie"
@@ -50,26 +52,55 @@ class Container:
     chrome: bool
     first: int
     last: int = -1
+    named: bool = False
+    outer: Container | None = None
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """An element's classes with numbers removed, and whether a class, id or role names page chrome."""
+def _names(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's classes with numbers removed, and whether a class, id or role names page chrome.
+
+    A heading's id is made from its words and says nothing about its place.
+    """
     classes, words = [], set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
+        if name.lower() == "id" and tag in _HEADINGS:
+            continue
         words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
         if name.lower() == "class":
             classes = sorted({re.sub(r"\d+", "#", c.lower()) for c in value.split()})
     return "".join(f".{c}" for c in classes), not words.isdisjoint(_CHROME_WORDS)
 
 
+def _mark_chrome(elements: list[Container], pieces: list[tuple[str, bool, bool]]) -> list[tuple[str, bool, bool]]:
+    """Settle which elements named as chrome are chrome, and mark the text inside them.
+
+    One that holds most of the page's text outside links is the page itself or its
+    article, named for something it contains or for its state.
+    """
+    weight = _weights(pieces)
+    for element in elements:
+        named = element.named and 2 * (weight[element.last] - weight[element.first]) <= weight[-1]
+        if not element.chrome and (named or element.outer and element.outer.chrome):
+            element.chrome = True
+            for i in range(element.first, element.last) if named else ():
+                text, _, link = pieces[i]
+                pieces[i] = (text, text != "<", link)
+    return pieces
+
+
+def _weights(pieces: list[tuple[str, bool, bool]]) -> list[int]:
+    """Running sums of the characters that are neither chrome nor link."""
+    return [0, *accumulate(0 if chrome or link or text == "<" else len(text.strip()) for text, chrome, link in pieces)]
+
+
 def parse(page: str) -> tuple[list[Container], list[tuple[str, bool, bool]]]:
     """A page's containers, and its pieces of text, each with whether it is chrome and whether it is a link.
 
     Paragraphs, headings and inline elements only matter for spacing, so ones that are
     never closed do no harm, unless they are named as chrome.
     """
-    containers, pieces, stack, links, at = [], [], [Container("", "", False, 0)], 0, 0
+    elements, pieces, stack, links, at = [], [], [Container("", "", False, 0)], 0, 0
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -95,27 +126,26 @@ def parse(page: str) -> tuple[list[Container], list[tuple[str, bool, bool]]]:
         links += tag == "a"
         if tag not in _INLINE and stack[-1].tag == "p" or tag == "body" and stack[-1].tag == "head":
             close(len(stack) - 1)
-        classes, named = _names(found[4]) if found[4] else ("", False)
+        classes, named = _names(tag, found[4]) if found[4] else ("", False)
         if tag not in _CONTAINERS and not named:
             continue
         outer = stack[-1]
         inside_article = any(x.tag in ("article", "main") for x in stack)
         chrome = tag in _CHROME_TAGS or tag == "header" and not inside_article
-        chrome |= named and tag not in ("html", "body", "main")
-        stack.append(Container(tag, f"{outer.path}>{tag}{classes}", outer.chrome or chrome, len(pieces)))
-        if tag in _CONTAINERS:
-            containers.append(stack[-1])
+        named &= tag not in ("html", "body", "main")
+        path = f"{outer.path}>{tag}{classes}"
+        stack.append(Container(tag, path, outer.chrome or chrome, len(pieces), named=named, outer=outer))
+        elements.append(stack[-1])
     if at < len(page):
         pieces.append((page[at:], stack[-1].chrome, links > 0))
     close(0)
-    return containers, pieces
+    pieces = _mark_chrome(elements, pieces)
+    return [element for element in elements if element.tag in _CONTAINERS], pieces
 
 
 def article_container(containers: list[Container], pieces: list[tuple[str, bool, bool]]) -> Container | None:
     """The innermost container with most of the page's text, an ``article`` or ``main`` before others."""
-    weight = [0]
-    for text, chrome, link in pieces:
-        weight.append(weight[-1] + (0 if chrome or link or text == "<" else len(text.strip())))
+    weight = _weights(pieces)
     enough = [c for c in containers if not c.chrome and weight[c.last] - weight[c.first] >= MOST_OF_PAGE * weight[-1] > 0]
     for tag in ("article", "main"):
         if named := [c for c in enough if c.tag == tag]:

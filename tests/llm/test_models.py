@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import random
 
 import numpy as np
@@ -60,6 +61,18 @@ def test_secrets(spark):
     assert cleaned[0] == "é [private_key]" and cleaned[-2:] == ["", None]
 
 
+def test_names_of_wrappers_and_headings_are_no_chrome():
+    body = "Some text of the article. " * 9
+    side = "<div class=sidebar>Beside it</div>"
+    for page in (
+        f"<div class='layout with-sidebar'><p>{body}</p>{side}</div>",
+        f"<article class='post comments-open'><p>{body}</p>{side}</article>",
+    ):
+        assert pages.article_text(page, pages.container_path(page)) == body.strip()
+    page = f"<div><h2 id=related-work>Related work</h2><p>{body}</p></div>"
+    assert pages.article_text(page, pages.container_path(page)) == f"Related work {body.strip()}"
+
+
 def test_articles(spark):
     page = (
         "<html><head><title>t</title></head><body><header>Top</header><div class='cookie-notice'>No</div>"
