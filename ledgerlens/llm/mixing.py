@@ -86,10 +86,10 @@ def take(sized: DataFrame, targets: DataFrame, seed: int = SEED, whole_documents
     )
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and number of words of every document; a null text has none."""
+def count_words(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id``, ``source`` and number of words of every document, and other columns; a null text has no words."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", "source", words.cast("long").alias("size"))
+    return docs.select("doc_id", "source", words.cast("long").alias("size"), *others)
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED, whole_documents: bool = False) -> DataFrame:
@@ -106,11 +106,12 @@ def mix_documents(docs: DataFrame, seed: int = SEED, whole_documents: bool = Fal
 
 def repeat_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix itself: each document as many times as it is taken, zero times included, always whole."""
-    mixed = mix_documents(docs, seed, whole_documents=True)
+    targets = water_fill(weigh_sources(tables.stored(count_words(docs), "words")))
+    # Each row carries its own number of repetitions: an id that occurs on several rows would multiply them in a join.
+    rows = count_words(docs, F.struct(*docs.columns).alias("row"))
     times = F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0)
-    taken = mixed.select("doc_id", times.alias("_times")).where("_times > 0")
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(docs.columns)
+    taken = take(rows, targets, seed, whole_documents=True).select("row", times.alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,7 +218,13 @@ def link_documents(
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each class the one with the smallest id stays."""
+    """The documents without near copies: of each class the one with the smallest id stays, as one row.
+
+    Rows that share an id are one document delivered repeatedly; the first of them in column order stands for it.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = docs.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+        docs = tables.stored(rows.select("row.*"), "single-rows")
     kept = link_documents(docs).where("doc_id = class_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 

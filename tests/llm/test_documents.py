@@ -149,6 +149,20 @@ def test_oversized_group_leaves_no_shard_empty(spark):
     assert sorted(sizes_of.values()) == [750] * 4 + [1000] * 3 + [3000]
 
 
+def test_document_delivered_repeatedly_is_kept_once(spark):
+    data = corpus.rows()
+    again = corpus.frame(spark, data + [data[20]] * 9)
+    got = collections.Counter(row.doc_id for row in near_duplicates.keep_one(again).collect())
+    assert got == collections.Counter(row.doc_id for row in near_duplicates.keep_one(corpus.frame(spark, data)).collect())
+
+
+def test_rows_with_one_id_are_not_multiplied(spark):
+    data = [(7, "a b c d", "en", "a", 7, "clash")] * 10
+    got = mixing.repeat_documents(corpus.frame(spark, data))
+    assert got.columns == corpus.frame(spark, data).columns
+    assert got.count() == 15  # the mix asks for one and a half times the words
+
+
 def test_mix_meets_targets(docs, texts):
     got = mixing.mix_documents(docs).collect()
     taken, source = collections.Counter(), {}
