@@ -8,6 +8,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,18 @@ ASSIGNED = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+TOKEN_MIDDLE = re.compile(r"\.[A-Za-z0-9_-]+\.")
 HEX_BYTES = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){24,}(?![0-9A-Za-z])")
+LINE_BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+"""A line break, or one escaped as in JSON strings."""
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/](?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/=])){31,}={0,2}")
+ESCAPED_BASE64 = re.compile(
+    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)n))[A-Za-z0-9+/]"
+    rf"(?:[A-Za-z0-9+/]|(?:{LINE_BREAK.pattern})(?=[A-Za-z0-9+/=])){{31,}}={{0,2}}"
+)
+"""The same with escaped line breaks, whose letter is no part of the base64 text; slower."""
+KEY_START = re.compile(r"M[A-P]|AAAA[A-Z](?:3NzaC1|2VjZHNh|nNrL)|b3BlbnNzaC1r")
+"""Base64 of the first bytes of a DER sequence, of an SSH public key and of an SSH private key."""
 
 KINDS = ("assign", "access", "hex", "signed_token", "private_key", "public_key")
 """Kinds of finding; spans that start together are listed in this order."""
@@ -47,7 +58,7 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 def _decoded(text: str) -> bytes:
     """The bytes of base64 text in either alphabet, padded or not; empty if it isn't base64."""
-    plain = re.sub(r"[\r\n=]", "", text).translate(str.maketrans("-_", "+/"))
+    plain = LINE_BREAK.sub("", text).replace("=", "").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4))
     except binascii.Error:
@@ -96,6 +107,47 @@ def _ssh_key(data: bytes) -> str | None:
     return "public_key" if at == len(data) and len(fields) >= 2 and SSH_NAMES.match(fields[0]) else None
 
 
+def _key_ends(data: bytes) -> list[int]:
+    """Where a key at the start of the data can end by its own length fields."""
+    if data[:1] == b"\x30":
+        outer = _der_element(data, 0)
+        return [outer[2]] if outer else []
+    private = data.startswith(SSH_PRIVATE_MAGIC)
+    ends, at, fields = [], len(SSH_PRIVATE_MAGIC) if private else 0, 0
+    while at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        fields += 1
+        if private and fields == 3:
+            at += 4  # the number of keys
+        if at <= len(data) and fields >= (5 if private else 2):
+            ends.append(at)
+    return ends[::-1]
+
+
+def _keys_in_lines(text: str) -> Iterator[Span]:
+    """Keys that take up some whole lines of a base64 text, beside lines that are something else."""
+    breaks = [found.span() for found in LINE_BREAK.finditer(text)]
+    starts, ends = [0, *(b for _, b in breaks)], [*(a for a, _ in breaks), len(text)]
+    # Base64 characters up to the end of each line.
+    sizes = list(accumulate(len(text[a:b].rstrip("=")) for a, b in zip(starts, ends, strict=True)))
+    line_of = {size: i for i, size in enumerate(sizes)}
+    plain, done = LINE_BREAK.sub("", text).rstrip("="), 0
+    for i, start in enumerate(starts):
+        if start < done or not KEY_START.match(text, start):
+            continue
+        before = sizes[i - 1] if i else 0
+        rest = plain[before:]
+        for size in _key_ends(base64.b64decode((rest + "AAA")[: (len(rest) + 3) // 4 * 4])):
+            last = line_of.get(before + -(-size * 4 // 3))
+            if last is None:
+                continue
+            data = _decoded(text[start : ends[last]])
+            if kind := _der_key(data) or _ssh_key(data):
+                done = ends[last]
+                yield kind, start, done
+                break
+
+
 def _signs(header: str) -> bool:
     """Whether a token's first part is a JSON object that names its signing algorithm."""
     try:
@@ -106,14 +158,17 @@ def _signs(header: str) -> bool:
 
 def confirmed_spans(text: str) -> Iterator[Span]:
     """Signed tokens and keys whose decoded bytes have the structure of one."""
-    if "." in text and "ey" in text:  # base64 of '{"' and of '{ ' begins with "ey"
+    if TOKEN_MIDDLE.search(text):
         for found in SIGNED_TOKEN.finditer(text):
-            if found[1].startswith("ey") and _signs(found[1]):
+            if _signs(found[1]):
                 yield "signed_token", *found.span()
-    for found in BASE64.finditer(text):
+    for found in (ESCAPED_BASE64 if "\\n" in text else BASE64).finditer(text):
         data = _decoded(found[0])
         if kind := _der_key(data) or _ssh_key(data):
             yield kind, *found.span()
+        elif LINE_BREAK.search(found[0]):
+            for kind, start, end in _keys_in_lines(found[0]):
+                yield kind, found.start() + start, found.start() + end
     for found in HEX_BYTES.finditer(text):
         data = bytes.fromhex(found[0])
         if kind := _der_key(data) or _ssh_key(data):

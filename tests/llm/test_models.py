@@ -61,6 +61,18 @@ def test_secrets(spark):
     assert cleaned[0] == "é [private_key]" and cleaned[-2:] == ["", None]
 
 
+def test_keys_between_other_lines():
+    # The key and the token are made up for the test.
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(2, b"\1" * 127) + _der(2, b"\3" * 3))).decode()
+    assert not key.endswith("=")
+    framed = "\n".join(["-----BEGIN PRIVATE KEY-----", key[:64], key[64:], "-----END PRIVATE KEY-----"])
+    token = base64.urlsafe_b64encode(b'{\n "alg": "HS256"}').decode().rstrip("=") + ".abc.def"
+    assert secrets.redacted(f"my key\n{key}\nwas lost") == "my key\n[private_key]\nwas lost"
+    assert secrets.redacted(f"my key\n{key[:64]}\n{key[64:]}\nwas lost") == "my key\n[private_key]\nwas lost"
+    assert secrets.redacted(json.dumps(framed)) == json.dumps(framed).replace(json.dumps(framed[28:-26])[1:-1], "[private_key]")
+    assert secrets.redacted(f"use {token}") == "use [signed_token]"
+
+
 def test_names_of_wrappers_and_headings_are_no_chrome():
     body = "Some text of the article. " * 9
     side = "<div class=sidebar>Beside it</div>"
