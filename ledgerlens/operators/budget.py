@@ -46,7 +46,7 @@ def account_budgets_by_category(account_budgets: DataFrame) -> DataFrame:
     return account_budgets.select(KEY, strip_ws("category").alias("category"), "monthly_budget")
 
 
-def _cells_with_budget(joined: DataFrame) -> DataFrame:
+def _cells_with_budget(joined: DataFrame, digits: int = 2) -> DataFrame:
     variance = F.col("actual") - F.col("monthly_budget")
     return joined.select(
         KEY,
@@ -58,17 +58,17 @@ def _cells_with_budget(joined: DataFrame) -> DataFrame:
         "monthly_budget",
         money(variance).alias("variance"),
         F.coalesce(variance > 0, F.lit(False)).alias("over_budget"),
-        rnd(pct(F.col("actual"), F.col("monthly_budget")), 2).alias("pct_of_budget"),
+        rnd(pct(F.col("actual"), F.col("monthly_budget")), digits).alias("pct_of_budget"),
     )
 
 
-def budget_vs_actual(spend: DataFrame, category_budgets: DataFrame) -> DataFrame:
+def budget_vs_actual(spend: DataFrame, category_budgets: DataFrame, digits: int = 2) -> DataFrame:
     """Budget cells against the shared category budgets.
 
     An unbudgeted cell has null budget, variance and percentage and is not
     over budget; spending exactly the budget is not over either.
     """
-    return _cells_with_budget(spend.join(shared_budgets(category_budgets), "category", "left"))
+    return _cells_with_budget(spend.join(shared_budgets(category_budgets), "category", "left"), digits)
 
 
 def budget_vs_actual_per_account(spend: DataFrame, account_budgets: DataFrame) -> DataFrame:
@@ -130,10 +130,10 @@ def budget_compliance(bva: DataFrame) -> DataFrame:
     )
 
 
-def period_budget_variance(cells: DataFrame, category_budgets: DataFrame) -> DataFrame:
+def period_budget_variance(cells: DataFrame, category_budgets: DataFrame, windows: DataFrame | None = None) -> DataFrame:
     """All expenses over the reporting window against every shared budget times its months.
 
-    Budgets never spent against count too. The budget total is a scalar
+    ``windows`` defaults to each account's own. Budgets never spent against count too. The budget total is a scalar
     subquery, so no join is needed.
     """
     budget_sum = category_budgets.agg(F.coalesce(F.sum("monthly_budget"), F.lit(0))).scalar()
@@ -142,7 +142,7 @@ def period_budget_variance(cells: DataFrame, category_budgets: DataFrame) -> Dat
         .groupBy(KEY)
         .agg(F.sum("total").alias("spent"))
     )
-    w = account_windows(cells).join(spent, KEY, "left")
+    w = (account_windows(cells) if windows is None else windows).join(spent, KEY, "left")
     total_budget = budget_sum * F.col("n_months")
     total_actual = F.coalesce(F.col("spent"), F.lit(0))
     return w.select(

@@ -191,13 +191,14 @@ def monthly_side_share(cells: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_average(cells: DataFrame, categories: Sequence[str]) -> DataFrame:
+def category_monthly_average(cells: DataFrame, categories: Sequence[str], windows: DataFrame | None = None) -> DataFrame:
     """Total of each named category over the window, and that total per window month.
 
     Every named category gets a row for every account with a window, 0 when
     unused, because the average is over the whole window, active or not.
+    ``windows`` defaults to each account's own.
     """
-    windows = account_windows(cells).select(
+    windows = (account_windows(cells) if windows is None else windows).select(
         KEY, "n_months", F.explode(F.array(*[F.lit(c) for c in categories])).alias("category")
     )
     totals = (

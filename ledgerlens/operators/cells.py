@@ -10,6 +10,9 @@ most one row per cell from each map task.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +64,54 @@ def account_windows(cells: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ReportingWindow:
+    """Months chosen for a report, the same for every account; all three are first days of months."""
+
+    first: dt.date
+    last: dt.date
+    target: dt.date
+
+    @classmethod
+    def of(cls, first: str, last: str, target: str | None = None) -> ReportingWindow:
+        """From months written ``yyyy-MM``; without a target, forecasts are for the month after the last."""
+        begin, end = (dt.date.fromisoformat(f"{month}-01") for month in (first, last))
+        if end < begin:
+            raise ValueError(f"the window ends in {last}, before it begins in {first}")
+        after = (end + dt.timedelta(days=31)).replace(day=1)
+        return cls(begin, end, dt.date.fromisoformat(f"{target}-01") if target else after)
+
+    def holds(self) -> F.Column:
+        """Whether ``period`` lies in the window; over a stored ledger this picks the folders to read."""
+        return F.col("period").between(F.lit(self.first), F.lit(self.last))
+
+    def of_accounts(self, cells: DataFrame) -> DataFrame:
+        """The window in the shape of ``account_windows``, for every account with cells."""
+        return cells.select(KEY).distinct().select(
+            KEY,
+            F.lit(self.first).alias("first_period"),
+            F.lit(self.last).alias("last_period"),
+            (months_from(F.lit(self.first), F.lit(self.last)) + F.lit(1)).alias("n_months"),
+            F.lit(self.target).alias("target_period"),
+        )
+
+
 # DuckDB statements of the shared intermediate results, used by the tests ----
 
-LEDGER_BASE_CTES = CLEAN_LEDGER_CTES + f""",
+_ALL_CELLS_CTE = """
 cells AS (
   SELECT account_id, period, type, category, sum(coalesce(amount, 0)) AS total, count(*) AS n_rows
   FROM clean_ledger GROUP BY account_id, period, type, category
-),
+),"""
+_OWN_WINDOWS_CTE = """
 windows AS (
   SELECT account_id, min(period) AS first_period, max(period) AS last_period,
     (date_diff('month', min(period), max(period)) + 1)::INTEGER AS n_months,
     (max(period) + INTERVAL 1 MONTH)::DATE AS target_period
   FROM cells WHERE type IN ('Income', 'Expense') GROUP BY account_id
-),
+),"""
+
+LEDGER_BASE_CTES = CLEAN_LEDGER_CTES + "," + _ALL_CELLS_CTE + _OWN_WINDOWS_CTE + f"""
 sides AS (
   SELECT account_id, period,
     sum(total) FILTER (WHERE type = 'Income') AS income,
@@ -132,3 +170,17 @@ fvb AS (
     coalesce(f.forecast - b.monthly_budget > 0, false) AS over_budget
   FROM fc f LEFT JOIN budgets b ON f.category = b.category
 )"""
+
+
+def sql_within(sql: str, window: ReportingWindow) -> str:
+    """A statement over the whole ledger, narrowed to a chosen window."""
+    within = f"clean_ledger WHERE period BETWEEN DATE '{window.first}' AND DATE '{window.last}' GROUP BY"
+    months = (window.last.year - window.first.year) * 12 + window.last.month - window.first.month + 1
+    fixed = f"""
+windows AS (
+  SELECT DISTINCT account_id, DATE '{window.first}' AS first_period, DATE '{window.last}' AS last_period,
+    {months}::INTEGER AS n_months, DATE '{window.target}' AS target_period
+  FROM cells
+),"""
+    narrowed = _ALL_CELLS_CTE.replace("clean_ledger GROUP BY", within)
+    return sql.replace(_ALL_CELLS_CTE, narrowed).replace(_OWN_WINDOWS_CTE, fixed)

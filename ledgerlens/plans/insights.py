@@ -35,14 +35,14 @@ def kpi_scorecard(data: LedgerData) -> DataFrame:
         cashflow.financial_summary(data.cells),
         cashflow.side_income_share(data.cells),
         budget.budget_compliance(data.bva),
-        budget.period_budget_variance(data.cells, data.shared_budgets),
+        budget.period_budget_variance(data.cells, data.shared_budgets, data.windows),
         forecast.forecast_summary(data.forecast_vs_budget),
     )
 
 
 def recommendations(data: LedgerData) -> DataFrame:
     return insights.recommendations(
-        cashflow.category_monthly_average(data.cells, DEFAULT_AVERAGE_CATEGORIES),
+        cashflow.category_monthly_average(data.cells, DEFAULT_AVERAGE_CATEGORIES, data.windows),
         data.bva,
         data.spend,
         data.cells,

@@ -7,14 +7,16 @@ than re-running the de-duplication.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY
-from ledgerlens.operators import cashflow, cells, cleaning, forecast, profile, spending
+from ledgerlens.operators import budget, cashflow, cells, cleaning, forecast, profile, spending
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans import insights as insight_plans
-from ledgerlens.sources import store, tables
+from ledgerlens.sources import csv, store, tables
 
 
 def build_clean_ledger(spark: SparkSession, data_dir: str, ledger_path: str, quarantine_path: str | None = None) -> DataFrame:
@@ -41,6 +43,21 @@ def cached_clean_ledger(spark: SparkSession, data_dir: str, ledger_path: str, re
     return store.read_clean_ledger(spark, ledger_path)
 
 
+def run_csv_import(
+    spark: SparkSession, folders: Sequence[str], out_dir: str, overlapping: bool = False, loaded_at: str | None = None
+) -> DataFrame:
+    """Import many accounts' CSV exports into one cleaned ledger, write it and return it read back.
+
+    Type, description and category are null where the export has nothing.
+    Records without a usable date go to the quarantine.
+    """
+    deliveries = csv.read_account_exports(spark, folders, overlapping, loaded_at)
+    blank = {name: F.nullif(F.col(name), F.lit("")) for name in ("type", "description")}
+    store.write_clean_ledger(cleaning.clean_winners(deliveries).withColumns(blank), f"{out_dir}/clean_ledger")
+    store.write_table(cleaning.quarantine_winners(deliveries), f"{out_dir}/quarantine")
+    return store.read_clean_ledger(spark, f"{out_dir}/clean_ledger")
+
+
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the cleaned ledger, quarantine, monthly summary and budget cells.
 
@@ -101,6 +118,26 @@ def run_combined_report(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return summary.select(*leading, *[c for c in summary.columns if c not in leading])
 
 
+def run_dashboard(spark: SparkSession, data_dir: str, out_dir: str, window: cells.ReportingWindow, refresh: bool = False) -> DataFrame:
+    """Write the tables of every dashboard page for the chosen months and return the KPIs.
+
+    Only those months of the stored ledger are read. Rates and percentages have
+    one place, as the pages show them. Earlier output is replaced.
+    """
+    tx = cached_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", refresh)
+    data = LedgerData(spark, data_dir, tx=tx, share_cells=True, window=window)
+    pages = {
+        "monthly_summary": cashflow.monthly_summary(data.cells, digits=1),
+        "budget_cells": budget.budget_vs_actual(data.spend, data.shared_budgets, digits=1),
+        "forecast_vs_budget": data.forecast_vs_budget.drop("target_period"),
+        "insights": insight_plans.insight_feed(data),
+        "recommendations": insight_plans.recommendations(data),
+    }
+    for name, page in pages.items():
+        store.write_table(page, f"{out_dir}/{name}")
+    return insight_plans.kpi_scorecard(data)
+
+
 def run_insights(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool = False) -> DataFrame:
     """Produce each account's ordered insight feed, write it and return it read back."""
     tx = cached_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", refresh)

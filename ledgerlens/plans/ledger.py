@@ -24,6 +24,9 @@ class LedgerData:
     several aggregations of the cells use it, so the ledger is de-duplicated
     and aggregated once rather than once per branch of the plan.
 
+    With ``window`` only the transactions of its months count, and it takes the
+    place of each account's own reporting window.
+
     Budget joins use ``shared_budgets`` and ``own_budgets``, which check the
     budget table for duplicate categories first and then warn, fail or
     carry on as ``on_budget_duplicates`` says.
@@ -36,12 +39,14 @@ class LedgerData:
         tx: DataFrame | None = None,
         share_cells: bool = False,
         on_budget_duplicates: str = "warn",
+        window: cells.ReportingWindow | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self._tx = tx
         self.share_cells = share_cells
         self.on_budget_duplicates = on_budget_duplicates
+        self.window = window
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -49,7 +54,8 @@ class LedgerData:
 
     @cached_property
     def tx(self) -> DataFrame:
-        return self._tx if self._tx is not None else cleaning.clean_ledger(self.raw)
+        tx = self._tx if self._tx is not None else cleaning.clean_ledger(self.raw)
+        return tx if self.window is None else tx.where(self.window.holds())
 
     @cached_property
     def category_budgets(self) -> DataFrame:
@@ -86,6 +92,10 @@ class LedgerData:
         finally:
             c.unpersist()
 
+    @cached_property
+    def windows(self) -> DataFrame:
+        return cells.account_windows(self.cells) if self.window is None else self.window.of_accounts(self.cells)
+
     @cached_property
     def spend(self) -> DataFrame:
         return spending.category_monthly_spend(self.cells)
@@ -96,7 +106,7 @@ class LedgerData:
 
     @cached_property
     def trend(self) -> DataFrame:
-        return forecast.trend_sums(self.spend, cells.account_windows(self.cells))
+        return forecast.trend_sums(self.spend, self.windows)
 
     @cached_property
     def forecast_vs_budget(self) -> DataFrame:

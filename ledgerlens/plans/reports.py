@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_AVERAGE_CATEGORIES, DEFAULT_PERIODS, EXPENSE, SALARY, SAVINGS_FLOOR, SAVINGS_TARGET, TREND_THRESHOLD
 from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, profile, restatements, spending, unusual, validation
+from ledgerlens.operators.cells import ReportingWindow
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.plans import jobs
 from ledgerlens.plans.ledger import LedgerData
@@ -56,6 +57,23 @@ def insights_job(spark: SparkSession, data_dir: str, refresh: bool = False, out_
     return jobs.run_insights(spark, data_dir, out, refresh)
 
 
+def dashboard_job(
+    spark: SparkSession,
+    data_dir: str,
+    first: str = "2024-01",
+    last: str = "2024-03",
+    target: str | None = None,
+    refresh: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """KPIs of every account over the months ``first`` to ``last``, with the tables of all dashboard pages written.
+
+    Forecasts are for ``target``, by default the month after ``last``.
+    """
+    out = out_dir or f"{store.output_root(spark, data_dir)}/dashboard"
+    return jobs.run_dashboard(spark, data_dir, out, ReportingWindow.of(first, last, target), refresh)
+
+
 def combined_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly report over all accounts taken together as one ledger."""
     out = out_dir or f"{store.output_root(spark, data_dir)}/combined_report"

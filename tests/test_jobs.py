@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from cases import A, ledger_rows, txn, write_tables
-from compare import rows_of
+from compare import assert_same, duck, rows_of
 
-from ledgerlens.operators import forecast
+from ledgerlens.operators import cells, forecast, insights
 from ledgerlens.plans import jobs, reports
 from ledgerlens.plans.ledger import LedgerData
 
@@ -81,3 +82,24 @@ def test_cleaned_ledger_is_stored_by_month(spark, scratch, tables_dir):
     files = [f for d in folders for f in os.listdir(f"{out}/clean_ledger/{d}") if f.endswith(".parquet")]
     assert len(files) <= len(folders) + spark.sparkContext.defaultParallelism * 2
     assert rows_of(got) == rows_of(reports.clean_ledger(spark, tables_dir, os.path.join(scratch, "again")))
+
+
+@pytest.mark.parametrize("months", [("2024-01", "2024-03", None), ("2024-02", "2024-05", "2024-09")])
+def test_dashboard_of_chosen_months(spark, scratch, tables_dir, months):
+    """Against the statement of the KPIs, narrowed to the months; what lies outside changes nothing."""
+    window = cells.ReportingWindow.of(*months)
+    got = reports.dashboard_job(spark, tables_dir, *months, out_dir=f"{scratch}/all")
+    assert_same(got, duck(tables_dir), cells.sql_within(insights.KPI_SCORECARD_SQL, window))
+    dated = {row[0]: row[2].strip()[:7] for row in ledger_rows() if re.fullmatch(r"\s*\d{4}-\d\d-\d\d\s*", row[2] or "")}
+    inside = [row for row in ledger_rows() if months[0] <= dated.get(row[0], months[0]) <= months[1]]
+    only = write_tables(os.path.join(scratch, "inside"), inside)
+    reports.dashboard_job(spark, only, *months, out_dir=f"{scratch}/only")
+    for page in ("monthly_summary", "budget_cells", "forecast_vs_budget", "insights", "recommendations"):
+        assert rows_of(spark.read.parquet(f"{scratch}/all/{page}")) == rows_of(spark.read.parquet(f"{scratch}/only/{page}"))
+    forecast_sql = cells.sql_within(forecast.FORECAST_VS_BUDGET_SQL, window)
+    assert_same(spark.read.parquet(f"{scratch}/all/forecast_vs_budget"), duck(tables_dir), forecast_sql)
+
+
+def test_dashboard_window_must_not_end_before_it_begins():
+    with pytest.raises(ValueError):
+        cells.ReportingWindow.of("2024-03", "2024-01")
