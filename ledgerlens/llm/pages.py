@@ -17,7 +17,7 @@ MOST_OF_PAGE = 0.75
 """A container is the page's article if it holds this share of the text that is neither chrome nor link."""
 
 # Elements whose contents are no page text.
-_HIDDEN = "script|style|title|noscript|template|textarea|svg|math|iframe|object|select|canvas|audio|video"
+_HIDDEN = "script|style|title|noscript|template|textarea|svg|iframe|object|select|canvas|audio|video"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^>]*>""",
@@ -26,7 +26,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    " strike strong sub sup time tt u var wbr math mi mn mo mrow ms mtext msub msup msubsup mfrac msqrt mroot".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset(
@@ -41,6 +41,8 @@ _CHROME_WORDS = frozenset(
     " pager popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe"
     " toolbar widget complementary contentinfo".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
+"""Beside one of these in a name, ``header`` is the article's own."""
 
 
 @dataclass
@@ -59,17 +61,20 @@ class Container:
 def _names(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's classes with numbers removed, and whether a class, id or role names page chrome.
 
-    A heading's id is made from its words and says nothing about its place.
+    A heading's id is made from its words and says nothing about its place, and
+    inline elements are part of the sentence around them.
     """
-    classes, words = [], set()
+    classes, chrome = [], False
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
         if name.lower() == "id" and tag in _HEADINGS:
             continue
-        words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+        for single in value.split():
+            words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", single).lower()))
+            chrome |= not words.isdisjoint(_CHROME_WORDS - {"header"} if words & _ARTICLE_WORDS else _CHROME_WORDS)
         if name.lower() == "class":
             classes = sorted({re.sub(r"\d+", "#", c.lower()) for c in value.split()})
-    return "".join(f".{c}" for c in classes), not words.isdisjoint(_CHROME_WORDS)
+    return "".join(f".{c}" for c in classes), chrome and tag not in _INLINE
 
 
 def _mark_chrome(elements: list[Container], pieces: list[tuple[str, bool, bool]]) -> list[tuple[str, bool, bool]]:
@@ -159,8 +164,19 @@ def container_path(page: str | None) -> str | None:
     return best.path if best else None
 
 
+def _agrees(at_path: list[Container], best: Container, weight: list[int]) -> bool:
+    """Whether the containers at the host's path hold the article, rather than some line beside it.
+
+    They do if they hold most of the page's text, or lie in a wrapper that also
+    holds much else. An ``article`` or ``main`` is no mere wrapper.
+    """
+    held = sum(weight[c.last] - weight[c.first] for c in at_path)
+    wrapped = best.tag not in ("article", "main") and all(best.first <= c.first and c.last <= best.last for c in at_path)
+    return wrapped or 2 * held >= weight[-1]
+
+
 def article_text(page: str | None, path: str | None) -> str:
-    """Text of the containers at ``path``, or of the page's own article if nothing is there.
+    """Text of the containers at ``path``, or of the page's own article if that is elsewhere.
 
     Chrome inside them is left out, character references are decoded and blocks
     are joined by single spaces.
@@ -175,10 +191,11 @@ def article_text(page: str | None, path: str | None) -> str:
             end = max(end, c.last)
         return " ".join("".join(parts).split())
 
-    agreed = text([c for c in containers if c.path == path and not c.chrome])
-    if agreed:
-        return agreed
+    at_path = [c for c in containers if c.path == path and not c.chrome]
+    agreed = text(at_path)
     best = article_container(containers, pieces)
+    if agreed and (best is None or _agrees(at_path, best, _weights(pieces))):
+        return agreed
     return text([best]) if best else text([Container("", "", False, 0, len(pieces))])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -16,14 +17,15 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 FENCE = 2.0
 """How many interquartile ranges a measure may lie outside the quartiles of its language."""
-MIN_LANGUAGE_DOCUMENTS = 30
-"""Languages with fewer documents than this take the widest band of the others."""
+SHARED_DOCUMENTS = 5
+"""The mean band of all languages counts as much in each language's as this many of its documents."""
 MIN_SOURCE_DOCUMENTS = 10
 """Sources with fewer documents than this in a language are joined with others before their quartiles are taken."""
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_LONG_SPACE = re.compile(r"(\s{10000})")
 _LEADS = (np.arange(256) & 0xC0) != 0x80
 
 
@@ -80,9 +82,15 @@ def _not_characters(rank_file: str) -> np.ndarray:
     return np.array([piece(token) for token in vocabularies.load(rank_file)[1]])
 
 
+def _tokens(text: str, rank_file: str) -> np.ndarray:
+    """Ids of a text's tokens. The tokenizer fails on very long white space, so that is read in pieces."""
+    encode = vocabularies.load(rank_file)[0].encode_ordinary
+    return np.array([token for piece in _LONG_SPACE.split(text) for token in encode(piece)], dtype=np.int64)
+
+
 def token_measures(text: str, rank_file: str) -> tuple[float, float, float]:
     """Characters per token, share of tokens that are pieces of characters, entropy of the tokens in bits."""
-    tokens = np.array(vocabularies.load(rank_file)[0].encode_ordinary(text), dtype=np.int64)
+    tokens = _tokens(text, rank_file)
     if not len(tokens):
         return 0.0, 0.0, 0.0
     share = np.unique(tokens, return_counts=True)[1] / len(tokens)
@@ -132,21 +140,20 @@ def language_bands(measured: DataFrame, fence: float = FENCE) -> DataFrame:
 
     A band reaches ``fence`` interquartile ranges beyond the quartiles of the
     language, which are the medians of its sources' quartiles. So neither a large
-    source nor a text with many copies moves the band by its number of rows.
+    source nor a text with many copies moves the band by its number of rows. The
+    fewer documents a language has, the more its band is drawn to the mean of all.
     """
     medians = [F.array(*[F.percentile(F.col(name)[i], 0.5) for i in (0, 1)]).alias(name) for name in MEASURES]
     bands = source_quartiles(measured).groupBy("lang").agg(F.sum("documents").alias("documents"), *medians)
-    enough = F.col("documents") >= MIN_LANGUAGE_DOCUMENTS
-    languages = Window.partitionBy()
-    out = [F.col("lang").alias("band_lang")]
+    own = F.col("documents") / (F.col("documents") + SHARED_DOCUMENTS)
+    edges = {}
     for name in MEASURES:
         reach = (F.col(name)[1] - F.col(name)[0]) * fence
-        low, high = F.col(name)[0] - reach, F.col(name)[1] + reach
-        widest_low = F.coalesce(F.min(F.when(enough, low)).over(languages), F.lit(float("-inf")))
-        widest_high = F.coalesce(F.max(F.when(enough, high)).over(languages), F.lit(float("inf")))
-        out.append(F.when(enough, low).otherwise(widest_low).alias(f"{name}_low"))
-        out.append(F.when(enough, high).otherwise(widest_high).alias(f"{name}_high"))
-    return bands.select(*out)
+        edges |= {f"{name}_low": F.col(name)[0] - reach, f"{name}_high": F.col(name)[1] + reach}
+    languages = Window.partitionBy()
+    total = F.sum("documents").over(languages)
+    means = {name: F.sum(edge * F.col("documents")).over(languages) / total for name, edge in edges.items()}
+    return bands.select(F.col("lang").alias("band_lang"), *[(own * edges[name] + (1 - own) * means[name]).alias(name) for name in edges])
 
 
 def assess(docs: DataFrame, rank_file: str | None = None, fence: float = FENCE) -> DataFrame:

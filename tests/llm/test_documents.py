@@ -65,6 +65,23 @@ def test_quality_bands_do_not_widen_with_junk(spark, copied):
     assert 3.5 < band.chars_per_token_low < 4.4
 
 
+def test_long_white_space_is_read(spark):
+    text = "one" + " " * 2_000_000 + "two"
+    row = quality.assess(corpus.frame(spark, [(1, text, "en", "a", 0, "")])).first()
+    assert (row.n_words, row.word_chars, row.base_failed) == (2, 6, True)
+
+
+def test_verdicts_do_not_jump_with_the_size_of_a_language(spark):
+    """Languages of equal junk, made up for the test, beside a large one."""
+    pick = random.Random(4)
+    measured = [("en", False, i, i % 5, pick.gauss(4.5, 0.1), 0.0, pick.gauss(9, 0.2)) for i in range(600)]
+    measured += [(lang, False, hash((lang, i)), 0, 1.5, 0.0, 2.0) for lang, n in (("x", 29), ("y", 31)) for i in range(n)]
+    names = "lang string, base_failed boolean, text_key long, source_key long"
+    frame = spark.createDataFrame(measured, f"{names}, chars_per_token double, fallback_share double, token_entropy double")
+    low = {row.band_lang: row.chars_per_token_low for row in quality.language_bands(frame).collect()}
+    assert low["x"] == pytest.approx(low["y"], abs=0.05) and 1.5 < low["x"] < low["en"]
+
+
 def test_near_duplicates(docs, texts):
     def grams(text):
         words = corpus.words(text)

@@ -9,6 +9,8 @@ import random
 import numpy as np
 
 import corpus_pipeline
+import pytest
+
 from ledgerlens.llm import embeddings, pages, secrets, toxicity
 
 from . import corpus
@@ -120,3 +122,22 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         docs = stage(spark, docs, f"{data_root}/sf0.001")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").where("sequence_id is not null").count() > 0
+
+
+ARTICLE = "Prices rose again last year, as the bureau said in its report on trade. " * 5
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<main><p>{ARTICLE}</p></main><div class=content>Posted in May</div>", ARTICLE.strip()),
+        (f"<main><div class=article-header><h1>Trade</h1></div><p>{ARTICLE}</p></main>", f"Trade {ARTICLE.strip()}"),
+        (f"<main><p>{ARTICLE}It fell to <span class=share-price>12</span> rand.</p></main>", f"{ARTICLE}It fell to 12 rand."),
+        (f"<main><p>{ARTICLE}So <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p></main>", f"{ARTICLE}So x=2."),
+        (f"<div><div class=content>Short news.</div><div>{ARTICLE}</div><div>{ARTICLE}</div></div>", "Short news."),
+    ],
+)
+def test_article_where_most_pages_of_the_host_use_another_container(page, text):
+    outer = ("<div>", "</div>") if page.startswith("<div>") else ("", "")
+    path = pages.container_path(f"<div class=content>{ARTICLE}</div>".join(outer))
+    assert pages.article_text(page, path) == text
