@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY
-from ledgerlens.operators import budget, cashflow, cells, cleaning, forecast, profile, spending
+from ledgerlens.operators import budget, cashflow, cells, cleaning, forecast, paydays, profile, spending
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.sources import csv, store, tables
@@ -118,6 +118,14 @@ def run_combined_report(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return summary.select(*leading, *[c for c in summary.columns if c not in leading])
 
 
+def run_statements(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write every account's monthly statements and its lowest balance ever, and return the statements."""
+    store.write_table(paydays.account_statements(LedgerData(spark, data_dir).tx), f"{out_dir}/statements")
+    statements = spark.read.parquet(f"{out_dir}/statements")
+    store.write_table(paydays.lowest_balances(statements), f"{out_dir}/lowest_balances")
+    return statements
+
+
 def run_dashboard(spark: SparkSession, data_dir: str, out_dir: str, window: cells.ReportingWindow, refresh: bool = False) -> DataFrame:
     """Write the tables of every dashboard page for the chosen months and return the KPIs.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_AVERAGE_CATEGORIES, DEFAULT_PERIODS, EXPENSE, SALARY, SAVINGS_FLOOR, SAVINGS_TARGET, TREND_THRESHOLD
-from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, profile, restatements, spending, unusual, validation
+from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, matching, paydays, profile, recurring, restatements, spending, unusual, validation
 from ledgerlens.operators.cells import ReportingWindow
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.plans import jobs
@@ -57,6 +57,11 @@ def insights_job(spark: SparkSession, data_dir: str, refresh: bool = False, out_
     return jobs.run_insights(spark, data_dir, out, refresh)
 
 
+def account_statement_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly statements of every account, with the lowest balance of the month and its date."""
+    return jobs.run_statements(spark, data_dir, out_dir or f"{store.output_root(spark, data_dir)}/statements")
+
+
 def dashboard_job(
     spark: SparkSession,
     data_dir: str,
@@ -186,6 +191,27 @@ def unusual_expenses(spark: SparkSession, data_dir: str, factor: float = 5) -> D
     return unusual.unusual_expenses(LedgerData(spark, data_dir).tx, factor)
 
 
+def payday_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each salary lasts: spending until the next one, what is left and when it ran out."""
+    return paydays.payday_spending(LedgerData(spark, data_dir).tx)
+
+
+def recurring_payments(spark: SparkSession, data_dir: str, min_payments: int = 3) -> DataFrame:
+    """Weekly and monthly payments such as rent and subscriptions, and whether they still run."""
+    return recurring.recurring_payments(LedgerData(spark, data_dir).tx, min_payments)
+
+
+def own_account_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money moved between accounts of one holder, which is neither income nor spending."""
+    data = LedgerData(spark, data_dir)
+    return matching.own_account_transfers(data.tx, data.accounts)
+
+
+def possible_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments probably recorded twice under different ids and descriptions."""
+    return matching.possible_double_entries(LedgerData(spark, data_dir).tx)
+
+
 # Budgets -----------------------------------------------------------------
 
 
