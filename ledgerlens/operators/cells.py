@@ -172,6 +172,10 @@ fvb AS (
 )"""
 
 
+LEDGER_CELLS_SQL = f"""WITH {LEDGER_BASE_CTES}
+SELECT account_id, period, type, category, n_rows AS n_transactions, total::DECIMAL(18,2) AS total FROM cells"""
+
+
 def sql_within(sql: str, window: ReportingWindow) -> str:
     """A statement over the whole ledger, narrowed to a chosen window."""
     within = f"clean_ledger WHERE period BETWEEN DATE '{window.first}' AND DATE '{window.last}' GROUP BY"

@@ -1,5 +1,6 @@
 """Incremental maintenance of the cleaned ledger and its cells from a delivery stream."""
 
+from ledgerlens.streaming.cell_stream import CellStream
 from ledgerlens.streaming.ledger_stream import LedgerStream
 
-__all__ = ["LedgerStream"]
+__all__ = ["CellStream", "LedgerStream"]

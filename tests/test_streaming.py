@@ -21,7 +21,7 @@ from ledgerlens.plans import reports, streams
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.sources import tables as input_tables
 from ledgerlens.sources.schemas import LEDGER_TXNS_SCHEMA
-from ledgerlens.streaming import LedgerStream, ledger_stream
+from ledgerlens.streaming import CellStream, LedgerStream, ledger_stream
 
 
 def _write_file(folder: str, name: str, rows: list[tuple]) -> None:
@@ -142,3 +142,22 @@ def test_nothing_clean_arrived(spark, scratch, rows):
     assert streams.incremental_clean_ledger(spark, tables, out).count() == 0
     assert streams.streaming_monthly_cashflow(spark, tables, out).count() == 0
     assert streams.streaming_overspend_alerts(spark, tables, out).count() == 0
+
+
+@pytest.mark.parametrize("together", [1, 3])
+def test_stored_cells_follow_corrections(spark, stream_case, together):
+    """Late, stale and corrected deliveries, over a restart and with snapshots."""
+    _, src, out = stream_case
+    # Made-up corrections: to another account and category, to an unusable date, and to amounts that cancel out.
+    moved = [txn(110, 22, "2024-01-07", "Expense", "Housing", 100, loaded=30), txn(112, A, "no date", "Expense", "Food", 300, loaded=30)]
+    files = [*_deliveries(), moved, [txn(900, A, "2020-01-01", "Expense", 'a "b", [c]', 5), txn(901, A, "2020-01-01", "Expense", 'a "b", [c]', -5)]]
+    full = write_tables(os.path.join(os.path.dirname(out), "full"), [row for rows in files for row in rows])
+    stream = CellStream(out, snapshot_every=2)
+    for i, rows in enumerate(files):
+        _write_file(src, f"part-{i}.parquet", rows)
+        if i % together == together - 1 or i == len(files) - 1:
+            CellStream(out, snapshot_every=2).run(spark, src, max_files_per_trigger=1)
+    expected = LedgerData(spark, full).cells
+    got = stream.cells(spark)
+    assert rows_of(got) == rows_of(expected.select("account_id", "period", "type", "category", "n_rows", "total"))
+    assert rows_of(cashflow.monthly_summary(got)) == rows_of(reports.monthly_summary(spark, full))
