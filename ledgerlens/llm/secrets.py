@@ -215,7 +215,8 @@ def redact(docs: DataFrame) -> DataFrame:
         return pa.array([redacted(x.as_py()) for x in column], pa.string())
 
     out = docs.withColumn("text", cleaned("text"))
-    return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    counted = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return out.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(counted))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -141,3 +141,8 @@ def test_article_where_most_pages_of_the_host_use_another_container(page, text):
     outer = ("<div>", "</div>") if page.startswith("<div>") else ("", "")
     path = pages.container_path(f"<div class=content>{ARTICLE}</div>".join(outer))
     assert pages.article_text(page, path) == text
+
+
+def test_redaction_leaves_null_texts_as_they_are(spark):
+    rows = [(1, None, "en", "a", 0, ""), (2, None, None, None, None, ""), (3, "ab", "en", "a", 9, "")]
+    assert [tuple(row) for row in secrets.redact(corpus.frame(spark, rows)).orderBy("doc_id").collect()] == [*rows[:2], (3, "ab", "en", "a", 2, "")]
