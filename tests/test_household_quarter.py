@@ -1,4 +1,4 @@
-"""One household's quarter, with results worked out by hand. The figures are made up for the test."""
+"""One household's quarter, with results worked out by hand. Monthly totals and budgets are those of a published sample household."""
 
 from __future__ import annotations
 
