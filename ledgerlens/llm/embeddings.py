@@ -80,7 +80,7 @@ def fit_index(sample: np.ndarray, codewords: int, similarity: float = SIMILARITY
     middle = sample.shape[1] // 2
     books = tuple(_codebook(half.copy(), codewords, random) for half in (sample[:, :middle], sample[:, middle:]))
     index = MultiIndex(books, len(books[0]) * len(books[1]))
-    probes = sample[:1000]
+    probes = sample[np.arange(1000) % len(sample)]
     noise = random.normal(size=probes.shape)
     noise -= (noise * probes).sum(1, keepdims=True) * probes
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
@@ -133,19 +133,21 @@ def _compare(table: pa.Table, size: int, similarity: float) -> pa.Table:
 
 
 def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector, one row for each id.
 
     Vectors with equal, known labels are linked if their cosine is at least ``similarity``.
     Null and zero vectors, those with null or non-finite components and those
     of another length than most link with nothing. ``component_id`` is the
     smallest id that links lead to; the vector with that id is ``kept``. An
-    empty table gives an empty result; other columns are ignored.
+    empty table gives an empty result; other columns are ignored. Of rows that
+    share an id the one with the least label and vector counts; rows without an
+    id link with nothing.
 
     Equal vectors are compared once. Cells with many vectors are split
     into blocks of about ``BLOCK`` a side, and blocks return counts, not pairs.
     """
-    rows = vectors.select("vec_id", "label", "embedding")
-    sound = rows.where(usable(F.col("embedding")) & F.col("label").isNotNull())
+    rows = tables.one_row_each(vectors.select("vec_id", "label", "embedding"), "vec_id")
+    sound = rows.where(usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     common = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return _described(rows.select("vec_id", F.col("vec_id").alias("component_id"), F.lit(0).alias("n_links")))
@@ -204,7 +206,7 @@ def _described(found: DataFrame) -> DataFrame:
     component = F.coalesce("component_id", "vec_id")
     links = F.coalesce("n_links", F.lit(0)).cast("long")
     return found.select(
-        "vec_id", links.alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        "vec_id", links.alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )
 
 

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 4096
+BLOCK = 16384
 """Patterns searched together; few enough for their positions to stay in the processor's cache."""
+_BELOW = (1 << np.arange(32, dtype=np.int64)) - 1
+
+
+def _packed(ones: np.ndarray) -> np.ndarray:
+    """A row of bits in numbers of 32 each, whose upper halves count the ones before them."""
+    padded = np.zeros((len(ones) // 32 + 1) * 32, bool)
+    padded[: len(ones)] = ones
+    bits = np.packbits(padded, bitorder="little").view("<u4").astype(np.int64)
+    before = np.cumsum(np.bitwise_count(bits), dtype=np.int64) - np.bitwise_count(bits)
+    return before << 32 | bits
 
 
 class FmIndex:
-    """Burrows-Wheeler transform of some sequences, held in a wavelet tree.
+    """Burrows-Wheeler transform of some sequences, held in a wavelet tree of packed bits.
+
+    A symbol takes two bits in each level of the tree, and four bytes for its place in the sequences.
 
     ``symbols`` holds the sequences one after the other, each ended by 0; other
     symbols are positive and below ``alphabet``. Suffixes are ordered by their
@@ -17,13 +29,13 @@ class FmIndex:
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int, depth: int) -> None:
-        self.order = self._suffixes(symbols, depth)
+        self.order = self._suffixes(symbols, depth).astype(np.int32)
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=alphabet))])
         column = symbols[self.order - 1]
         self.levels = []
         for bit in range(max(1, int(alphabet - 1).bit_length()) - 1, -1, -1):
             ones = (column >> bit & 1).astype(bool)
-            self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]).astype(np.int64), int((~ones).sum())))
+            self.levels.append((bit, _packed(ones), int((~ones).sum())))
             column = np.concatenate([column[~ones], column[ones]])
         # Following a symbol from two positions, the results differ by its occurrences between them.
         every = np.arange(alphabet)
@@ -46,8 +58,9 @@ class FmIndex:
 
     def _follow(self, bits: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where positions of the transform lead in the last level when each takes its row of branches."""
-        for (_, ones, zeros), one in zip(self.levels, bits, strict=True):
-            before = ones[at]
+        for (_, packed, zeros), one in zip(self.levels, bits, strict=True):
+            held = packed[at >> 5]
+            before = (held >> 32) + np.bitwise_count(held & _BELOW[at & 31])
             at = np.where(one, zeros + before, at - before)
         return at
 

@@ -161,7 +161,7 @@ def candidate_groups(texts: DataFrame) -> DataFrame:
 def link_documents(
     docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, size: int = NGRAM
 ) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` of every document.
+    """``doc_id``, ``class_id`` and ``n_links`` of every document, one row for each id.
 
     Two documents are linked if the Jaccard similarity of their sets of
     ``size``-word n-grams is at least ``similarity``; a text of fewer words is
@@ -169,15 +169,18 @@ def link_documents(
     ``class_id`` is the smallest id that links lead to, its own if it has none.
     Texts without words, null ones too, link with nothing. An empty table
     gives an empty result; columns besides ``doc_id`` and ``text`` are ignored.
+    Rows that share an id are one document, of which the least text counts;
+    rows without an id link with nothing.
 
     Copies are compared once. A large candidate group is compared in blocks of
     at most about ``BLOCK`` texts a side, spread over the cluster; blocks return counts,
     not pairs.
     """
+    docs = tables.one_row_each(docs.select("doc_id", "text"), "doc_id")
     bands, rows = choose_bands(similarity, recall)
     sign = F.arrow_udf(lambda text: _signed(text, size, bands, rows), "struct<copy:long,bands:array<long>>")
     signed = tables.stored(docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signatures")
-    texts = signed.where("copy is not null").groupBy("copy")
+    texts = signed.where("copy is not null and doc_id is not null").groupBy("copy")
     texts = tables.stored(
         texts.agg(F.min(F.struct("doc_id", "bands")).alias("t"), F.count(F.lit(1)).alias("copies")).select(
             "copy", "t.*", "copies"
@@ -212,7 +215,8 @@ def link_documents(
     classes = components(links.select("doc_id", "root")).toDF("doc_id", "class_id")
     found = texts.join(counts, "doc_id", "left").join(classes, "doc_id", "left")
     found = found.select("copy", F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.join(found, "copy", "left").select(
+    own = F.when(F.col("doc_id").isNotNull(), F.col("copy"))
+    return signed.withColumn("copy", own).join(found, "copy", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
@@ -221,12 +225,11 @@ def keep_one(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each class the one with the smallest id stays, as one row.
 
     Rows that share an id are one document delivered repeatedly; the first of them in column order stands for it.
+    Rows without an id stay.
     """
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        rows = docs.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-        docs = tables.stored(rows.select("row.*"), "single-rows")
-    kept = link_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    docs = tables.one_row_each(docs, "doc_id")
+    copies = link_documents(docs).where("doc_id != class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

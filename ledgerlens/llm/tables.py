@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.sources.store import work_dir
 
@@ -23,3 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(spark)}/ledgerlens-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def one_row_each(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with each key once: of several, the first in column order stays. Rows without a key all stay."""
+    keyed = rows.where(F.col(key).isNotNull())
+    if keyed.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    chosen = keyed.groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return stored(chosen.unionByName(rows.where(F.col(key).isNull())), "single-rows")

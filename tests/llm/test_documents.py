@@ -5,9 +5,11 @@ from __future__ import annotations
 import collections
 import random
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import mixing, near_duplicates, packing, quality, repeats, sharding
+from ledgerlens.llm.fm_index import FmIndex
 
 from . import corpus
 
@@ -120,6 +122,37 @@ def test_repeats(docs, texts):
     assert {row.doc_id: tuple(row[1:]) for row in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_repeats_of_rows_delivered_again(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [(1, "first " + passage), (1, "first " + passage), (2, passage + " second"), (2, passage + " second"), (None, passage + " third")]
+    rows = [(i, text, "en", "a", 0, "") for i, text in texts]
+    expected = [(None, 40, "third"), (1, 0, texts[0][1]), (1, 0, texts[0][1]), (2, 40, "second"), (2, 40, "second")]
+    for shard in (repeats.STRETCHES_PER_SHARD, 0):
+        monkeypatch.setattr(repeats, "STRETCHES_PER_SHARD", max(1, shard))
+        got = repeats.remove_repeats(corpus.frame(spark, rows)).orderBy("doc_id").collect()
+        assert [(row.doc_id, row.n_removed, row.kept) for row in got] == expected
+
+
+def test_different_texts_under_one_id_lose_a_shared_passage_once(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(1, f"{passage} end{i}", "en", "a", 0, "") for i in range(3)]
+    assert sorted(row.n_removed for row in repeats.remove_repeats(corpus.frame(spark, rows)).collect()) == [0, 40, 40]
+
+
+def test_index_finds_every_repeated_pattern():
+    pick = np.random.default_rng(4)
+    symbols = pick.integers(1, 4, 3000)
+    symbols[99::100] = 0
+    patterns = np.array([symbols[i : i + 6] for i in range(len(symbols) - 6) if symbols[i : i + 6].all()])
+    index = FmIndex(symbols, 4, 6)
+    rows, low, high = index.search(patterns)
+    places = {tuple(p): set() for p in patterns}
+    for i in range(len(symbols) - 5):
+        places.get(tuple(symbols[i : i + 6]), set()).add(i)
+    assert {i for i, p in enumerate(patterns) if len(places[tuple(p)]) > 1} == set(rows)
+    assert all(set(index.order[a:b]) == places[tuple(patterns[i])] for i, a, b in zip(rows, low, high, strict=True))
+
+
 def test_passage_with_many_surroundings_does_not_fill_a_shard(spark, monkeypatch):
     pick = random.Random(5)
     passage = [f"p{i}" for i in range(30)]
@@ -173,6 +206,15 @@ def test_document_delivered_repeatedly_is_kept_once(spark):
     assert got == collections.Counter(row.doc_id for row in near_duplicates.keep_one(corpus.frame(spark, data)).collect())
 
 
+def test_links_count_documents_not_deliveries(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (1, text), (1, text), (2, text + " end"), (None, text), (None, text)]
+    docs = corpus.frame(spark, [(i, t, "en", "a", 0, "") for i, t in rows])
+    got = collections.Counter(tuple(row) for row in near_duplicates.link_documents(docs).collect())
+    assert got == {(1, 1, 1): 1, (2, 1, 1): 1, (None, None, 0): 2}
+    assert collections.Counter(row.doc_id for row in near_duplicates.keep_one(docs).collect()) == {1: 1, None: 2}
+
+
 def test_rows_with_one_id_are_not_multiplied(spark):
     data = [(7, "a b c d", "en", "a", 7, "clash")] * 10
     got = mixing.repeat_documents(corpus.frame(spark, data))

@@ -116,6 +116,13 @@ def test_embeddings(spark):
     assert [got[i] for i in range(201, 205)] == [0] * 4
 
 
+def test_vectors_delivered_again_count_once(spark):
+    rows = [(1, [1.0, 0.0], 1)] * 3 + [(2, [1.0, 0.01], 1), (None, [1.0, 0.0], 1)]
+    got = embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, got.where("vec_id is not null").collect())) == [(1, 1, 1, True), (2, 1, 1, False)]
+    assert [tuple(row) for row in got.where("vec_id is null").collect()] == [(None, 0, None, True)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
