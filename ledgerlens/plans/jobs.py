@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import KEY
-from ledgerlens.operators import budget, cashflow, cells, cleaning, forecast, paydays, profile, spending
+from ledgerlens.operators import budget, cashflow, cells, cleaning, forecast, paydays, profile, scenarios, spending
 from ledgerlens.plans.ledger import LedgerData
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.sources import csv, store, tables
@@ -98,6 +98,18 @@ def run_forecast(spark: SparkSession, data_dir: str, out_dir: str, refresh: bool
     return written
 
 
+def run_scenarios(
+    spark: SparkSession, data_dir: str, out_dir: str, changes: scenarios.Scenarios, target: float, refresh: bool = False
+) -> DataFrame:
+    """Write every scenario's changed forecast per account and category, and return the savings rates they lead to."""
+    tx = cached_clean_ledger(spark, data_dir, f"{out_dir}/clean_ledger", refresh)
+    data = LedgerData(spark, data_dir, tx=tx, share_cells=True)
+    changed = scenarios.changed_forecasts(forecast.forecast_next_month(data.trend), changes)
+    store.write_table(changed, f"{out_dir}/scenario_forecasts")
+    written = spark.read.parquet(f"{out_dir}/scenario_forecasts")
+    return scenarios.scenario_savings(scenarios.expected_totals(data.cells, data.windows), written, changes, target)
+
+
 def run_combined_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Report all accounts together as one ledger.
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_AVERAGE_CATEGORIES, DEFAULT_PERIODS, EXPENSE, SALARY, SAVINGS_FLOOR, SAVINGS_TARGET, TREND_THRESHOLD
-from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, matching, paydays, profile, recurring, restatements, spending, unusual, validation
+from ledgerlens.operators import budget, cashflow, cleaning, deliveries, forecast, insights, matching, paydays, profile, recurring, restatements, scenarios, spending, unusual, validation
 from ledgerlens.operators.cells import ReportingWindow
 from ledgerlens.plans import insights as insight_plans
 from ledgerlens.plans import jobs
@@ -79,6 +79,19 @@ def dashboard_job(
     return jobs.run_dashboard(spark, data_dir, out, ReportingWindow.of(first, last, target), refresh)
 
 
+def scenario_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    changes: scenarios.Scenarios = scenarios.DEFAULT_SCENARIOS,
+    target: float = SAVINGS_TARGET,
+    refresh: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Next month's savings rate if spending on some categories changed by given percentages."""
+    out = out_dir or f"{store.output_root(spark, data_dir)}/scenarios"
+    return jobs.run_scenarios(spark, data_dir, out, changes, target, refresh)
+
+
 def combined_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly report over all accounts taken together as one ledger."""
     out = out_dir or f"{store.output_root(spark, data_dir)}/combined_report"
