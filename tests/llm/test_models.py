@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import random
+import re
 
 import numpy as np
 
@@ -63,6 +65,30 @@ def test_secrets(spark):
     assert cleaned[0] == "é [private_key]" and cleaned[-2:] == ["", None]
 
 
+def test_secret_report_against_plain_search(spark):
+    # Texts of made-up fragments, none of them a real credential.
+    pick = random.Random(3)
+    fragments = ["password", "API_key", "apikey", "Secret", "token", '"', "'", " ", "=", ": ", "\n", "é", "abc", "AKIA", "Z" * 16, "0f" * 6, "/x+y", "-"]
+    texts = {i: "".join(pick.choice(fragments) for _ in range(pick.randint(0, 60))) for i in range(400)} | {400: None}
+    name, value = "(?:password|passwd|secret|token|api_?key)", "[A-Za-z0-9+/_.=-]+"
+    kinds = {
+        "assign": (re.compile(f"{name}[\"']?\x20*[:=]\x20*[\"']?({value})", re.I | re.A), 6),
+        "access": (re.compile("(AKIA[A-Z0-9]+)"), 20),
+        "hex": (re.compile("([0-9a-f]+)"), 24),
+    }
+    expected = {}
+    for i, text in texts.items():
+        found = []
+        for order, (kind, (pattern, least)) in enumerate(kinds.items()):
+            found += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text or "") if len(m[1]) >= least]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+        counts = [sum(f[3] == kind for f in found) for kind in kinds]
+        expected[i] = (*counts, hashlib.sha256(listed.encode()).hexdigest())
+    assert all(sum(row[k] for row in expected.values()) > 5 for k in range(3))
+    docs = corpus.frame(spark, [(i, text, "en", "a", 0, "") for i, text in texts.items()])
+    assert {row.doc_id: tuple(row[1:5]) for row in secrets.secret_report(docs).collect()} == expected
+
+
 def test_keys_between_other_lines():
     # The key and the token are made up for the test.
     key = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(2, b"\1" * 127) + _der(2, b"\3" * 3))).decode()
