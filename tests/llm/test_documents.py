@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import random
 
 import numpy as np
@@ -190,6 +191,18 @@ def test_smallest_capacity(spark):
     assert {row.grp: row.shard for row in got} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1}
 
 
+def test_largest_shard_is_as_small_as_any_cut_allows(spark):
+    pick = random.Random(8)
+    for most in (9, 400):
+        sizes = [pick.randint(1, most) for _ in range(12)]
+        cuts = ([0, *inner, 12] for inner in itertools.combinations(range(1, 12), 3))
+        least = min(max(sum(sizes[a:b]) for a, b in itertools.pairwise(cut)) for cut in cuts)
+        placed = sharding.cut(spark.createDataFrame(list(enumerate(sizes)), "grp int, size long"), 4).orderBy("grp").collect()
+        shards = [row.shard for row in placed]
+        assert len(shards) == 12 and shards == sorted(shards) and set(shards) <= set(range(4))
+        assert max(sum(size for size, shard in zip(sizes, shards, strict=True) if shard == k) for k in range(4)) == least
+
+
 def test_oversized_group_leaves_no_shard_empty(spark):
     sizes = [(i, 3000 if i == 300 else 10) for i in range(601)]
     sizes_of = collections.Counter()
