@@ -6,8 +6,6 @@ space is stripped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 KEY = "account_id"
 
 INCOME = "Income"
@@ -35,12 +33,3 @@ DEFAULT_PERIODS = ("2024-10-01", "2024-11-01", "2024-12-01")
 
 # Categories whose monthly average the recommendations report.
 DEFAULT_AVERAGE_CATEGORIES = ("Food", "Clothing", "Entertainment", "Savings", "Side Income")
-
-
-@dataclass(frozen=True)
-class Thresholds:
-    savings_target: float = SAVINGS_TARGET
-    savings_floor: float = SAVINGS_FLOOR
-    trend_threshold: int = TREND_THRESHOLD
-    overspend_min_months: int = OVERSPEND_MIN_MONTHS
-    compliance_target: float = COMPLIANCE_TARGET

@@ -174,9 +174,12 @@ def month_spine(windows: DataFrame, through: str = "last_period") -> DataFrame:
     return windows.select(KEY, F.explode(months).alias("period"))
 
 
-def monthly_side_share(cells: DataFrame) -> DataFrame:
-    """Every month of each account's window: salary, side income and side's share of both."""
-    spine = month_spine(account_windows(cells))
+def monthly_side_share(cells: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Every month of the window: salary, side income and side's share of both.
+
+    ``windows`` defaults to each account's own.
+    """
+    spine = month_spine(account_windows(cells) if windows is None else windows)
     sides = monthly_sides(cells).select(KEY, "period", "salary", "side")
     j = spine.join(sides, [KEY, "period"], "left")
     salary = F.coalesce(F.col("salary"), zero())

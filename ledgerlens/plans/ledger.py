@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import TypedDict
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,13 @@ from ledgerlens.sources import tables
 from ledgerlens.sources.store import checkpointed
 
 
+class LedgerSource(TypedDict, total=False):
+    """What a report reads in place of all deliveries: a stored cleaned ledger, chosen months, or both."""
+
+    tx: DataFrame
+    window: cells.ReportingWindow
+
+
 class LedgerData:
     """The tables of one data directory and the frames most reports derive from.
 
