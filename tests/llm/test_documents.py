@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import mixing, near_duplicates, packing, quality, repeats, sharding
 from ledgerlens.llm.fm_index import FmIndex
@@ -261,3 +262,62 @@ def test_sequences_hold_every_word_once(docs, texts):
         assert held[-1].offset + held[-1].n_words <= 500
         assert len({(texts[row.doc_id], row.piece) for row in held}) == len(held)
         assert max(collections.Counter(row.source for row in held).values()) <= packing.SOURCE_SLOTS
+
+
+def test_targets_are_those_of_sharing_the_excess_again_and_again(spark):
+    pick = random.Random(8)
+    for _ in range(4):
+        sizes = {name: pick.choice([0, 3, 50, 700, 9000]) + pick.randint(0, 9) for name in "abcdefg"[: pick.randint(1, 7)]}
+        weights = {name: mixing.WEIGHTS[i % 3] for i, name in enumerate(sizes)}
+        left, open_sources, targets = 1.5 * sum(sizes.values()), set(sizes), {}
+        while open_sources:
+            share = left / sum(weights[name] for name in open_sources)
+            full = {name for name in open_sources if share * weights[name] > 2 * sizes[name]}
+            targets |= {name: 2.0 * sizes[name] if full else share * weights[name] for name in full or open_sources}
+            left -= sum(targets[name] for name in full)
+            open_sources = open_sources - full if full else set()
+        rows = [(name, size, weights[name]) for name, size in sizes.items()]
+        got = mixing.water_fill(spark.createDataFrame(rows, "source string, source_size long, weight double")).collect()
+        assert {row.source: row.target for row in got} == pytest.approx(targets)
+
+
+def test_documents_are_taken_in_one_seeded_order(docs):
+    got = mixing.mix_documents(docs).withColumn("order", F.xxhash64(F.lit(mixing.SEED), "doc_id")).collect()
+    got.sort(key=lambda row: (row.order % 2**64, row.doc_id))
+    for source in {row.source for row in got}:
+        rows = [row for row in got if row.source == source]
+        epochs = int(rows[0].target // rows[0].source_size)
+        missing = round(rows[0].target) - epochs * rows[0].source_size
+        for row in rows:
+            part = min(row["size"], missing)
+            assert row.taken == epochs * row["size"] + part
+            missing -= part
+
+
+def _tightest_of_all(pieces: list[tuple], capacity: int, slots: int) -> list[tuple[int, int]]:
+    """Best fit that looks at every sequence for every piece."""
+    sequences: list[list[tuple]] = []
+    placed = []
+    for piece in pieces:
+        fits = []
+        for i, held in enumerate(sequences):
+            room = capacity - sum(size for size, _, _ in held)
+            sources = [source for _, source, _ in held]
+            if room >= piece[0] and sources.count(piece[1]) < slots and piece[2] not in [cluster for _, _, cluster in held]:
+                fits.append((room, i))
+        room, chosen = min(fits, default=(capacity, len(sequences)))
+        if chosen == len(sequences):
+            sequences.append([])
+        sequences[chosen].append(piece)
+        placed.append((chosen, capacity - room))
+    return placed
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_each_piece_goes_to_the_tightest_sequence_of_all(seed):
+    pick = random.Random(seed)
+    size_of = [pick.randint(1, 100) for _ in range(120)]
+    clusters = [pick.randrange(120) if pick.random() < 0.7 else 0 for _ in range(400)]
+    pieces = [(size_of[cluster], pick.choice("aaaab") if seed % 2 else pick.choice("abcdefgh"), cluster) for cluster in clusters]
+    pieces.sort(key=lambda piece: (-piece[0], piece[2]))
+    assert packing.best_fit(pieces, 100, 3) == _tightest_of_all(pieces, 100, 3)

@@ -35,6 +35,29 @@ def test_toxicity_knows_unseen_misspellings(spark):
     assert scored.where("score between 0 and 1").count() == len(corpus.rows())
 
 
+def _bucket(gram: str) -> int:
+    mixed = len(gram)
+    for letter in gram:
+        mixed = (mixed ^ ord(letter)) * 0x01000193 % 2**32
+        mixed ^= mixed >> 15
+    return mixed % toxicity.BUCKETS
+
+
+def test_scores_are_means_over_words_of_means_over_grams(monkeypatch):
+    monkeypatch.setattr(toxicity, "CHUNK_CHARACTERS", 2000)
+    texts = [row[1] for row in corpus.rows()] + ["Ünder_score's  A-b 12", "x", "!?", "\U0001f600 ok"]
+    bucket_scores = np.random.default_rng(3).normal(0, 4, toxicity.BUCKETS)
+    expected = []
+    for text in texts:
+        words = []
+        for word in re.findall(r"[^\W_]+", (text or "").lower()):
+            edged = f" {word} "
+            grams = [edged[i : i + size] for size in toxicity.GRAM_SIZES for i in range(len(edged) - size + 1)]
+            words.append(np.mean([bucket_scores[_bucket(gram)] for gram in grams]))
+        expected.append(1 / (1 + np.exp(-0.5 - (np.mean(words) if words else 0))))
+    assert toxicity.score_texts(texts, bucket_scores, 0.5) == pytest.approx(np.array(expected))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit(corpus.frame(spark), spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert toxicity.score_documents(corpus.frame(spark), model).where("predicted = 1").count() == 0
