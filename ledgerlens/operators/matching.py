@@ -36,7 +36,26 @@ def _matched(group: pd.DataFrame) -> pd.DataFrame:
                 heapq.heappush(heads, (free[account][-1], account))
         if own:
             heapq.heappush(heads, own)
-    return pd.DataFrame(pairs, columns=["out_txn_id", "in_txn_id", "out_account_id", "in_account_id"])
+    found = pd.DataFrame(pairs, columns=["out_txn_id", "in_txn_id", "out_account_id", "in_account_id"])
+    return found.assign(amount=group["amount"].iloc[0], date=group["sent_on"].iloc[0])
+
+
+def _pairs(moved: DataFrame) -> DataFrame:
+    """The transfers among payments of equal holder, amount and ``sent_on``.
+
+    Most payments meet no counterpart, and most others only one, so counting
+    them first leaves few to be dealt out one by one.
+    """
+    keys = ["holder", "amount", "sent_on"]
+    sides = {"out": F.col("out"), "in": ~F.col("out")}
+    ends = [F.min(F.when(is_side, F.col(name))).alias(f"{side}_{name}") for side, is_side in sides.items() for name in ("txn_id", KEY)]
+    counts = [F.count_if(is_side).alias(f"n_{side}") for side, is_side in sides.items()]
+    met = moved.groupBy(*keys).agg(*ends, *counts, F.min(KEY).alias("a"), F.max(KEY).alias("b"))
+    met = met.where("n_out > 0 AND n_in > 0 AND a != b")
+    columns = ["out_txn_id", "in_txn_id", "out_account_id", "in_account_id", "amount", "date"]
+    single = met.where("n_out = 1 AND n_in = 1").withColumnRenamed("sent_on", "date").select(*columns)
+    several = moved.join(met.where("n_out > 1 OR n_in > 1").select(*keys), keys, "left_semi")
+    return single.unionByName(several.groupBy(*keys).applyInPandas(_matched, single.schema))
 
 
 def own_account_transfers(tx: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -48,22 +67,17 @@ def own_account_transfers(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     holders = accounts.select(KEY, blank_to_null("holder_alias").alias("holder")).where("holder IS NOT NULL")
     moved = tx.where((is_income() | is_expense()) & (F.col("amount") > 0))
-    moved = moved.select("txn_id", KEY, "date", "amount", is_expense().alias("out")).join(holders, KEY)
+    moved = checkpointed(moved.select("txn_id", KEY, "date", "amount", is_expense().alias("out")).join(holders, KEY))
     sides = moved.groupBy("holder", "amount").agg(F.min("out").alias("a"), F.max("out").alias("b")).where("a != b")
     left = checkpointed(moved.join(sides.select("holder", "amount"), ["holder", "amount"], "left_semi"))
     found = None
     for days in range(MAX_DAYS + 1):
-        sent_on = F.when(F.col("out"), F.col("date")).otherwise(F.date_sub("date", days)).alias("sent_on")
-        columns = "out_txn_id long, in_txn_id long, out_account_id long, in_account_id long"
-        groups = left.select("holder", "amount", sent_on, "txn_id", KEY, "out").groupBy("holder", "amount", "sent_on")
-        pairs = checkpointed(groups.applyInPandas(_matched, columns).withColumn("days_taken", F.lit(days)))
+        sent_on = F.when(F.col("out"), F.col("date")).otherwise(F.date_sub("date", days))
+        pairs = checkpointed(_pairs(left.withColumn("sent_on", sent_on)).withColumn("days_taken", F.lit(days)))
         found = pairs if found is None else found.unionAll(pairs)
         taken = pairs.select(F.explode(F.array("out_txn_id", "in_txn_id")).alias("txn_id"))
         left = left.join(taken, "txn_id", "left_anti")
-    sent = moved.where("out").select(F.col("txn_id").alias("out_txn_id"), "amount", "date")
-    return found.join(sent, "out_txn_id").select(
-        "out_txn_id", "in_txn_id", "out_account_id", "in_account_id", "amount", "date", "days_taken"
-    )
+    return found
 
 
 def possible_double_entries(tx: DataFrame) -> DataFrame:

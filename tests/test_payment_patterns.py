@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from cases import ACCOUNTS_SCHEMA, txn, write_tables
 from compare import assert_same, duck
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import matching, paydays, recurring
 from ledgerlens.plans import reports
@@ -88,3 +89,15 @@ def test_no_payments(spark, scratch):
     empty = write_tables(os.path.join(scratch, "none"), [])
     for report in (*[report for report, _ in CASES.values()], reports.own_account_transfers):
         assert report(spark, empty).count() == 0
+
+
+def test_single_transfers_are_found_without_dealing_out_groups(spark, monkeypatch):
+    def refuse(group):
+        raise AssertionError("one payment out and one in need no dealing out")
+
+    monkeypatch.setattr(matching, "_matched", refuse)
+    day = [dt.date(2024, 1, k) for k in range(5)[1:]]
+    tx = [(1, 1, day[0], 5, "Expense"), (2, 2, day[2], 5, "Income"), (3, 1, day[1], 6, "Expense"), (4, 1, day[1], 6, "Income"), (5, 3, day[1], 7, "Income")]
+    tx = spark.createDataFrame(tx, "txn_id long, account_id long, date date, amount int, type string").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    accounts = spark.createDataFrame([(1, "Robin"), (2, "Robin"), (3, "Robin")], "account_id long, holder_alias string")
+    assert [tuple(row)[:4] + tuple(row)[5:] for row in matching.own_account_transfers(tx, accounts).collect()] == [(1, 2, 1, 2, day[0], 2)]
