@@ -6,9 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from cases import A, B, C, write_tables
+from cases import A, B, C, txn, write_tables
+from compare import rows_of
 
+from ledgerlens.operators import cleaning
 from ledgerlens.plans import reports
+from ledgerlens.sources.schemas import LEDGER_TXNS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +82,15 @@ def test_long_text_is_kept_whole(ledger):
 
 def test_accounts_are_untouched(ledger):
     assert {r["account_id"] for r in ledger.values()} == {A, B, C, 99}
+
+
+def test_only_repeated_transactions_are_compared(spark, monkeypatch):
+    again = [txn(2, A, "2024-01-02", "Expense", "Food", amount) for amount in (5, 6, 5)]
+    rows = [txn(i, A, "2024-01-02", "Expense", None, i) for i in (1, 3, 4)] + again + [txn(None, A, "2024-01-03", "Expense", None, i) for i in (7, 8)]
+    raw = spark.createDataFrame(rows, LEDGER_TXNS_SCHEMA)
+    expected, compared, choose = rows_of(cleaning.winning_deliveries(raw)), [], cleaning.winning_deliveries
+    monkeypatch.setattr(cleaning, "winning_deliveries", lambda some: compared.append(some.count()) or choose(some))
+    assert rows_of(cleaning.chosen_deliveries(raw)) == expected
+    monkeypatch.setattr(cleaning, "MOST_REPEATED", 0)
+    assert rows_of(cleaning.chosen_deliveries(raw)) == expected
+    assert compared == [5, 8]
