@@ -134,6 +134,25 @@ def test_overlapping_exports_count_once(spark, scratch):
     assert rows_of(again) == rows_of(got)
 
 
+def test_many_small_exports_share_tasks(spark, scratch):
+    n_tasks = 32 * spark.sparkContext.defaultParallelism
+    folder = _account_exports(scratch, {f"account_id={account}/a.csv": RECORDS[:1] for account in range(n_tasks + 8)})
+    listing, packing = "spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(listing), spark.conf.get(packing)
+    spark.conf.set(packing, "1")  # no two files in one partition
+    spark.sparkContext.setJobGroup(scratch, "import")
+    try:
+        assert csv_io.read_account_exports(spark, [folder], overlapping=True).count() == n_tasks + 8
+    finally:
+        spark.conf.set(packing, before[1])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds}
+    sizes = [info.numTasks for info in map(tracker.getStageInfo, stages) if info is not None]
+    assert max(sizes) == n_tasks
+    assert spark.conf.get(listing) == before[0]
+
+
 def test_ids_shared_by_chance_are_told_apart(spark):
     rows = [txn(7, A, "2024-01-01", "Expense", "Food", 1), txn(7, A, "2024-01-01", "Expense", "Food", 2), txn(8, A, "2024-01-01", "Expense", "Food", 2)]
     ids = [r.txn_id for r in csv_io._distinct_ids(spark.createDataFrame(rows, LEDGER_TXNS_SCHEMA)).collect()]
